@@ -36,14 +36,16 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Keep each file's latest delivery, with exact landing-retry copies counted once.
 
     The per-file maximum is a small aggregate (one row per file) joined back on
-    ``source_file``; adaptive execution broadcasts it when it is small. Copies
-    are then removed with one shuffle on the row key, which has no hot values.
+    ``source_file``; adaptive execution broadcasts it when it is small. Rows
+    of one delivery that share a row key are exact copies, so removing copies
+    is a hash ``distinct`` (one shuffle, no hot keys) rather than a sort-based
+    first-row aggregate.
     """
     latest = lines.groupBy("source_file").agg(F.max("loaded_at").alias("_latest"))
     current = (lines.join(latest, "source_file")
                .where(F.col("loaded_at") == F.col("_latest"))
-               .drop("_latest"))
-    return current.dropDuplicates(ROW_KEY).select(*[f.name for f in INVOICE_LINES.fields])
+               .select(*[f.name for f in INVOICE_LINES.fields]))
+    return current.distinct()
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:

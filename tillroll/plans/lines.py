@@ -38,10 +38,9 @@ def clean_invoice_lines(spark: SparkSession, folder: str, root: str | None = Non
     landed = landed_lines(spark, folder)
     clean = cleaning.clean_invoice_lines(landed)
     if export_csv:
-        wh = Warehouse(spark, root)
-        marker = wh.publish("exports/cleaned_lines_csv", clean, fmt="csv")
-        rows_in = landed.count()
-        log.info("cleaning: %s landed lines, %s clean lines", rows_in, marker["rows"])
+        audit = cleaning.cleaning_audit(landed).first()
+        log.info("cleaning: %s landed lines, %s clean lines", audit["rows_in"], audit["rows_out"])
+        Warehouse(spark, root).publish("exports/cleaned_lines_csv", clean, fmt="csv", rows=audit["rows_out"])
     return clean
 
 

@@ -52,8 +52,12 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> dict:
-        """Write ``df`` as a new, not yet current, version of ``name``; returns its marker."""
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None) -> dict:
+        """Write ``df`` as a new, not yet current, version of ``name``; returns its marker.
+
+        Row counts of Parquet versions come from file footers; CSV versions
+        record ``rows`` when the caller knows it.
+        """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"v{stamp}-{new_run_id()}"
         path = f"{self._table_dir(name)}/{version}"
@@ -62,7 +66,8 @@ class Warehouse:
             writer.option("header", True).option("escape", '"').csv(path)
         else:
             writer.format(fmt).save(path)
-        rows = self._load(path, fmt).count()
+        if fmt != "csv":
+            rows = self._load(path, fmt).count()
         return {"name": name, "version": version, "fmt": fmt, "rows": rows}
 
     def read_staged(self, staged: dict, schema=None) -> DataFrame:
@@ -77,9 +82,9 @@ class Warehouse:
          .coalesce(1).write.mode("append").json(f"{self._table_dir(staged['name'])}/{MARKERS}"))
         return marker
 
-    def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> dict:
+    def publish(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None) -> dict:
         """Write ``df`` as a new version of ``name`` and make it current; returns the marker."""
-        return self.commit(self.stage(name, df, fmt))
+        return self.commit(self.stage(name, df, fmt, rows))
 
     def _load(self, path: str, fmt: str, schema=None) -> DataFrame:
         reader = self.spark.read
