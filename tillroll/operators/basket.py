@@ -52,6 +52,10 @@ def frequent_itemsets(basket_items: DataFrame, min_support=0.01, num_partitions:
     schema = "items array<string>, size int, basket_count bigint, support double"
     if n == 0:
         return basket_items.sparkSession.createDataFrame([], schema)
+    if threshold * n <= 1:
+        # a single basket would make every subset of every basket frequent
+        raise ValueError(f"minimum support {min_support} is at most one of {n} baskets; "
+                         "the itemset lattice would be every subset of every basket")
     fp = FPGrowth(itemsCol="items", minSupport=float(threshold) * (1 - 1e-9), minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
