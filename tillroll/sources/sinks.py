@@ -52,14 +52,15 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None) -> dict:
+    def stage(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None,
+              tag: str | None = None) -> dict:
         """Write ``df`` as a new, not yet current, version of ``name``; returns its marker.
 
         Row counts of Parquet versions come from file footers; CSV versions
         record ``rows`` when the caller knows it.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        version = f"v{stamp}-{new_run_id()}"
+        version = f"v{stamp}-{new_run_id()}" + (f"-{tag}" if tag else "")
         path = f"{self._table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if fmt == "csv":
