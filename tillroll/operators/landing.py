@@ -21,14 +21,10 @@ def source_order_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in SOURCE_ORDER])
 
 
-def normalize_header(name: str) -> str:
-    """Lower-case a workbook header and turn spaces into underscores."""
-    norm = name.strip().lower().replace(" ", "_")
-    return "invoicedate" if norm == "invoice_date" else norm
-
-
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename workbook headers (``Customer ID``, ``Invoice Date``) to landed names."""
+    from tillroll.sources.workbooks import normalize_header
+
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
