@@ -157,12 +157,13 @@ def favourite_products(sales: DataFrame) -> DataFrame:
         F.min_by("product_id", preference).alias("top_product_id"))
 
 
-def customer_360(sales: DataFrame, metrics: DataFrame, scores: DataFrame, predicted: DataFrame) -> DataFrame:
+def customer_360(sales: DataFrame, metrics: DataFrame, scores: DataFrame, predicted: DataFrame,
+                 invoice_sales: DataFrame | None = None) -> DataFrame:
     """One profile row per customer: RFM, segment, cohort, predicted value and favourite product."""
     from tillroll.operators.cohorts import customer_cohorts
 
     return (metrics
-            .join(customer_cohorts(sales), "customer_id", "left")
+            .join(customer_cohorts(invoice_sales if invoice_sales is not None else sales), "customer_id", "left")
             .join(scores.select("customer_id", "segment"), "customer_id", "left")
             .join(predicted.select("customer_id", "predicted_clv"), "customer_id", "left")
             .join(favourite_products(sales), "customer_id", "left")

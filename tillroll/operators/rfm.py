@@ -57,6 +57,19 @@ def warehouse_sales(fact: DataFrame, current_dim: DataFrame) -> DataFrame:
     return fact.join(current_dim.select("customer_id", "country"), "customer_id")
 
 
+def invoice_sales(fact: DataFrame, current_dim: DataFrame) -> DataFrame:
+    """Sales at invoice grain: lines of one customer, invoice and day summed, with the country.
+
+    Same columns as :func:`warehouse_sales` (plus ``lines``), for every
+    measure that needs no product detail. The fact is reduced map-side before
+    the join, so the join sees one row per invoice-day instead of one per line.
+    """
+    per_invoice = (fact.where(F.col("customer_id").isNotNull())
+                   .groupBy("customer_id", "invoice_id", "invoice_date")
+                   .agg(F.sum("total_amount").alias("total_amount"), F.count(F.lit(1)).alias("lines")))
+    return per_invoice.join(current_dim.select("customer_id", "country"), "customer_id")
+
+
 def rfm_metrics(fact: DataFrame, current_dim: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per customer: last purchase date, distinct invoices, total spend, country, recency."""
     per_customer = (fact.where(F.col("customer_id").isNotNull())
@@ -186,8 +199,8 @@ def weekly_metrics(fact: DataFrame, current_dim: DataFrame) -> DataFrame:
     and each customer's weekly state is carried forward to later Sundays
     without new sales.
     """
-    known = current_dim.select("customer_id")
-    sales = fact.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_semi")
+    # reduced to invoice grain before joining the dimension
+    sales = invoice_sales(fact, current_dim)
     # Sunday closing the week of a date (the date itself when it is a Sunday)
     sunday = lambda d: F.date_add(d, (F.lit(6) - F.weekday(d)).cast("int"))
     per_day = sales.groupBy("customer_id", "invoice_date").agg(F.sum("total_amount").alias("spend"))

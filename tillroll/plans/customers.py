@@ -62,7 +62,7 @@ def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     scores = rfm.rfm_scores(rfm.rfm_metrics(w.fact, w.current_dim, AS_OF))
-    return rfm.revenue_by_segment_month(w.sales, scores)
+    return rfm.revenue_by_segment_month(w.invoice_sales, scores)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lifetime value
 
 def clv_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    return clv.clv_summary(warehouse(spark, folder).sales, as_of)
+    return clv.clv_summary(warehouse(spark, folder).invoice_sales, as_of)
 
 
 def bgnbd_fit(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -109,7 +109,7 @@ def predicted_clv(spark: SparkSession, folder: str, bgnbd: dict = SCORING_BGNBD,
 
 def clv_holdout_validation(spark: SparkSession, folder: str, calibration_end=dt.date(2011, 6, 30)) -> DataFrame:
     """Fit on the calibration period, predict the holdout and log the aggregate error."""
-    result, report = clv.holdout_validation(warehouse(spark, folder).sales, calibration_end)
+    result, report = clv.holdout_validation(warehouse(spark, folder).invoice_sales, calibration_end)
     totals = result.agg(F.sum("actual_purchases").alias("a"), F.sum("predicted_purchases").alias("p")).first()
     error = (totals["p"] - totals["a"]) / totals["a"] if totals["a"] else None
     log.info("holdout: BG/NBD %s; Gamma-Gamma %s; %s days; summed purchases actual %s predicted %s (error %s)",
@@ -130,7 +130,7 @@ def segmentation_table(spark: SparkSession, fact: DataFrame, current_dim: DataFr
     metrics = rfm.rfm_metrics(fact, current_dim, as_of).persist()
     try:
         scores = rfm.rfm_scores(metrics)
-        summary = clv.clv_summary(rfm.warehouse_sales(fact, current_dim), as_of).persist()
+        summary = clv.clv_summary(rfm.invoice_sales(fact, current_dim), as_of).persist()
         try:
             bg = clv.bgnbd_fit(summary)
             gg = clv.gamma_gamma_fit(summary)
@@ -162,21 +162,21 @@ def segmentation_table(spark: SparkSession, fact: DataFrame, current_dim: DataFr
 def top_clv_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     w = warehouse(spark, folder)
     metrics = rfm.rfm_metrics(w.fact, w.current_dim, AS_OF)
-    predicted = clv.predicted_clv(clv.clv_summary(w.sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
+    predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
     return reports.top_clv_customers(predicted, metrics, rfm.rfm_scores(metrics), k)
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     metrics = rfm.rfm_metrics(w.fact, w.current_dim, AS_OF)
-    predicted = clv.predicted_clv(clv.clv_summary(w.sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
-    return reports.customer_360(w.sales, metrics, rfm.rfm_scores(metrics), predicted)
+    predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
+    return reports.customer_360(w.sales, metrics, rfm.rfm_scores(metrics), predicted, w.invoice_sales)
 
 
 # ---------------------------------------------------------------- cohorts
 
 def cohort_analysis(spark: SparkSession, folder: str, root: str | None = None, publish: bool = True) -> DataFrame:
-    return cohort_table(spark, warehouse(spark, folder).sales, root, publish)
+    return cohort_table(spark, warehouse(spark, folder).invoice_sales, root, publish)
 
 
 def cohort_table(spark: SparkSession, sales: DataFrame, root: str | None = None, publish: bool = True) -> DataFrame:
@@ -189,7 +189,7 @@ def cohort_table(spark: SparkSession, sales: DataFrame, root: str | None = None,
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention(warehouse(spark, folder).sales)
+    return cohorts.cohort_retention(warehouse(spark, folder).invoice_sales)
 
 
 def retention_curve(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
@@ -201,12 +201,12 @@ def cohort_quality(spark: SparkSession, folder: str, horizon: int = 12) -> DataF
 
 
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_revenue(warehouse(spark, folder).sales)
+    return cohorts.cohort_revenue(warehouse(spark, folder).invoice_sales)
 
 
 def cohort_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted 12-month value per acquisition month, with the fixed scoring parameters."""
-    sales = warehouse(spark, folder).sales
+    sales = warehouse(spark, folder).invoice_sales
     summary = clv.clv_summary(sales, AS_OF)
     predicted = clv.predicted_clv(summary, SCORING_BGNBD, SCORING_GAMMA_GAMMA)
     per_customer = (predicted.join(summary.select("customer_id", "x"), "customer_id")

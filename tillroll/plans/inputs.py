@@ -44,6 +44,11 @@ class WarehouseSnapshot:
         """Fact rows of known customers with the customer's current country."""
         return rfm.warehouse_sales(self.fact, self.current_dim)
 
+    @property
+    def invoice_sales(self) -> DataFrame:
+        """The same sales summed per (customer, invoice, day): for measures without product detail."""
+        return rfm.invoice_sales(self.fact, self.current_dim)
+
 
 def warehouse(spark: SparkSession, folder: str) -> WarehouseSnapshot:
     dim = tables.star_dim_customer(spark, folder)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +39,15 @@ def clean_invoice_lines(spark: SparkSession, folder: str, root: str | None = Non
     landed = landed_lines(spark, folder)
     clean = cleaning.clean_invoice_lines(landed)
     if export_csv:
-        audit = cleaning.cleaning_audit(landed).first()
-        log.info("cleaning: %s landed lines, %s clean lines", audit["rows_in"], audit["rows_out"])
-        Warehouse(spark, root).publish("exports/cleaned_lines_csv", clean, fmt="csv", rows=audit["rows_out"])
+        # counted and exported: two passes over the landed lines, which spill to disk when large
+        landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            audit = cleaning.cleaning_audit(landed).first()
+            log.info("cleaning: %s landed lines, %s clean lines", audit["rows_in"], audit["rows_out"])
+            Warehouse(spark, root).publish("exports/cleaned_lines_csv", cleaning.clean_invoice_lines(landed),
+                                           fmt="csv", rows=audit["rows_out"])
+        finally:
+            landed.unpersist()
     return clean
 
 

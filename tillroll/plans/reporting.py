@@ -11,7 +11,7 @@ from tillroll.plans.inputs import AS_OF, SCORING_BGNBD, SCORING_GAMMA_GAMMA, war
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
-    predicted = clv.predicted_clv(clv.clv_summary(w.sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
+    predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
     return reports.kpi_overview(w.fact, predicted)
 
 
@@ -28,11 +28,11 @@ def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_revenue(warehouse(spark, folder).sales)
+    return reports.country_revenue(warehouse(spark, folder).invoice_sales)
 
 
 def country_customer_value(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_customer_value(warehouse(spark, folder).sales)
+    return reports.country_customer_value(warehouse(spark, folder).invoice_sales)
 
 
 def basket_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -41,7 +41,7 @@ def basket_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
     Order values are exact sums per (country, invoice); the quantiles come
     from ``percentile_approx``, whose rank error is at most orders/accuracy.
     """
-    sales = warehouse(spark, folder).sales.where(F.col("invoice_id").isNotNull())
+    sales = warehouse(spark, folder).invoice_sales.where(F.col("invoice_id").isNotNull())
     orders = sales.groupBy("country", "invoice_id").agg(F.sum("total_amount").cast("double").alias("value"))
     quantiles = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (orders.groupBy("country")
