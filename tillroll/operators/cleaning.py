@@ -23,26 +23,30 @@ CLEAN_COLUMNS = ["source_file", "source_row", "invoice", "stockcode", "descripti
                  "invoicedate", "price", "customer_id", "country", "total_amount", "date_only"]
 
 
-def rejection_reason() -> F.Column:
-    """The first cleaning rule a landed line fails, or null when it passes all."""
-    q = parse_number(F.col("quantity"))
-    p = parse_number(F.col("price"))
-    return (F.when(parse_customer_id(F.col("customer_id")).isNull(), F.lit("no_customer"))
-            .when(F.coalesce(F.col("invoice").startswith("C"), F.lit(False)), F.lit("cancelled"))
-            .when(q.isNull(), F.lit("bad_quantity"))
-            .when(p.isNull(), F.lit("bad_price"))
-            .when(q <= 0, F.lit("non_positive_quantity"))
-            .when(p <= 0, F.lit("non_positive_price")))
+def judge(landed: DataFrame) -> DataFrame:
+    """Landed lines with parsed ``_q``, ``_p``, ``_c`` and the first failed rule as ``reason``.
+
+    Each text is parsed once per row; the rule chain and every later use read
+    the parsed columns.
+    """
+    parsed = (landed.withColumn("_q", parse_number(F.col("quantity")))
+              .withColumn("_p", parse_number(F.col("price")))
+              .withColumn("_c", parse_customer_id(F.col("customer_id"))))
+    reason = (F.when(F.col("_c").isNull(), F.lit("no_customer"))
+              .when(F.coalesce(F.col("invoice").startswith("C"), F.lit(False)), F.lit("cancelled"))
+              .when(F.col("_q").isNull(), F.lit("bad_quantity"))
+              .when(F.col("_p").isNull(), F.lit("bad_price"))
+              .when(F.col("_q") <= 0, F.lit("non_positive_quantity"))
+              .when(F.col("_p") <= 0, F.lit("non_positive_price")))
+    return parsed.withColumn("reason", reason)
 
 
 def typed_lines(landed: DataFrame) -> DataFrame:
     """Clean lines with typed columns, keeping ``loaded_at`` for source order."""
-    q = parse_number(F.col("quantity"))
-    p = parse_number(F.col("price"))
-    return (landed.where(rejection_reason().isNull())
+    return (judge(landed).where(F.col("reason").isNull())
             .select("source_file", "source_row", "loaded_at", "invoice", "stockcode", "description",
-                    q.alias("quantity"), "invoicedate", p.alias("price"),
-                    parse_customer_id(F.col("customer_id")).alias("customer_id"), "country",
+                    F.col("_q").alias("quantity"), "invoicedate", F.col("_p").alias("price"),
+                    F.col("_c").alias("customer_id"), "country",
                     # kept as text too, so money can be computed exactly from what was typed
                     F.col("quantity").alias("quantity_text"), F.col("price").alias("price_text"))
             .withColumn("total_amount", F.col("quantity") * F.col("price"))
@@ -56,17 +60,17 @@ def clean_invoice_lines(landed: DataFrame) -> DataFrame:
 
 def reject_invoice_lines(landed: DataFrame) -> DataFrame:
     """Every removed line with its raw text and the first rule it fails."""
-    return (landed.withColumn("reason", rejection_reason())
-            .where(F.col("reason").isNotNull())
+    return (judge(landed).where(F.col("reason").isNotNull())
             .select("source_file", "source_row", "loaded_at", "invoice", "quantity", "price",
                     "customer_id", "reason"))
 
 
 def cleaning_audit(landed: DataFrame) -> DataFrame:
     """One row: lines in and out, share removed and removed lines per first failed rule."""
-    reason = rejection_reason()
+    reason = F.col("reason")
     counts = [F.count_if(reason == F.lit(rule)).alias(rule) for rule in RULES]
-    agg = landed.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(reason.isNull()).alias("rows_out"), *counts)
+    agg = judge(landed).agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(reason.isNull()).alias("rows_out"),
+                            *counts)
     return agg.select(
         "rows_in", "rows_out",
         F.when(F.col("rows_in") > 0,

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import parse_customer_id, parse_number
 from tillroll.operators import cleaning
 from tillroll.schemas import INVOICE_LINES
 from tillroll.sources.sinks import Warehouse
@@ -35,13 +34,13 @@ STATE_COLUMNS = ["source_file", "source_row", "loaded_at", "invoice", "customer_
 
 def line_contributions(rows: DataFrame) -> DataFrame:
     """Per landed row: whether cleaning keeps it and what it adds to the aggregates."""
-    typed = cleaning.rejection_reason().isNull()
-    return rows.select(
+    clean = F.col("reason").isNull()
+    return cleaning.judge(rows).select(
         "source_file", "source_row", "loaded_at", "invoice",
-        F.when(typed, parse_customer_id(F.col("customer_id"))).alias("customer_id"),
+        F.when(clean, F.col("_c")).alias("customer_id"),
         "invoicedate", F.to_date("invoicedate").alias("date_only"),
-        F.when(typed, parse_number(F.col("quantity")) * parse_number(F.col("price"))).alias("total_amount"),
-        typed.alias("clean"))
+        F.when(clean, F.col("_q") * F.col("_p")).alias("total_amount"),
+        clean.alias("clean"))
 
 
 def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
