@@ -41,3 +41,28 @@ def test_stream_merges_redeliveries_and_survives_restart(spark):
     assert daily == {dt.date(2011, 1, 3): (8.5, 2, 1), dt.date(2011, 1, 4): (5.0, 1, 1)}
     customers = activity.read_customer_activity(spark, f"{base}/out").collect()
     assert [(r["customer_id"], r["lines"], r["invoices"], r["spend"]) for r in customers] == [(101, 3, 2, 13.5)]
+
+
+def test_stream_over_landed_table_matches_reference_sql(spark, data_dir):
+    import sys
+    sys.path.insert(0, __import__("os").path.dirname(__file__))
+    from compare import assert_same_rows, duckdb_rows
+    from tillroll.plans.reference_sql import reference_sql
+
+    folder = f"{data_dir}/sf0.001"
+    base = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    lines = spark.read.schema(INVOICE_LINES).parquet(f"{folder}/invoice_lines.parquet")
+    days = sorted(r[0] for r in lines.select(F.to_date("loaded_at")).distinct().collect())
+    # land the deliveries as three files in loaded_at order
+    for i, chunk in enumerate([days[: len(days) // 3], days[len(days) // 3: 2 * len(days) // 3], days[2 * len(days) // 3:]]):
+        part = lines.where(F.to_date("loaded_at").isin(chunk))
+        part.coalesce(1).write.parquet(f"{base}/landing/{i:05d}")
+    query = activity.start(spark, f"{base}/landing/*", f"{base}/out", f"{base}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    for name, read in (("streaming_daily_revenue", activity.read_daily_revenue),
+                       ("streaming_customer_activity", activity.read_customer_activity)):
+        cols, rows = duckdb_rows(folder, reference_sql()[name])
+        df = read(spark, f"{base}/out")
+        assert df.columns == cols
+        assert_same_rows([tuple(r) for r in df.collect()], rows, rel=1e-9, abs_tol=1e-6)
