@@ -108,3 +108,17 @@ def test_gamma_gamma_fit_recovers_parameters(spark):
     assert fit.converged
     assert fit.params["p"] == pytest.approx(p, rel=0.25)
     assert fit.params["q"] == pytest.approx(q, rel=0.35)
+
+
+def test_probability_alive_matches_formula(spark):
+    rows = [(1, 0, 0, 50), (2, 3, 40, 300), (3, 50, 700, 720), (4, 2000, 10, 3000)]
+    summary = spark.createDataFrame(rows, "customer_id long, x long, t_x int, T int")
+    got = {r["customer_id"]: r["p_alive"] for r in clv.probability_alive(summary, CDNOW).collect()}
+    r, alpha, a, b = CDNOW["r"], CDNOW["alpha"], CDNOW["a"], CDNOW["b"]
+    for cid, x, t_x, big_t in rows:
+        if x == 0:
+            expected = 1.0
+        else:
+            log_odds = math.log(a / (b + x - 1)) + (r + x) * (math.log(alpha + big_t) - math.log(alpha + t_x))
+            expected = 0.0 if log_odds > 700 else 1 / (1 + math.exp(log_odds))
+        assert got[cid] == pytest.approx(expected, rel=1e-12, abs=1e-300)

@@ -72,6 +72,22 @@ def expected_purchases(summary: DataFrame, params: dict, t: float = 365.0) -> Da
     return summary.select("customer_id", F.nanvl(expected("x", "t_x", "T"), F.lit(None)).alias("expected_purchases"))
 
 
+def probability_alive(summary: DataFrame, params: dict) -> DataFrame:
+    """P(customer still active | x, t_x, T) under BG/NBD (Fader, Hardie and Lee 2005, eq. 11).
+
+    1 / (1 + δ(x>0)·a/(b+x−1)·((α+T)/(α+t_x))^(r+x)); evaluated in log space
+    so heavy buyers cannot overflow. Customers without a repeat purchase are
+    alive with probability 1 under the model.
+    """
+    r, alpha, a, b = (float(params[k]) for k in ("r", "alpha", "a", "b"))
+    log_odds = (F.log(F.lit(a)) - F.log(F.lit(b) + F.col("x") - 1)
+                + (F.lit(r) + F.col("x")) * (F.log(F.lit(alpha) + F.col("T")) - F.log(F.lit(alpha) + F.col("t_x"))))
+    # 1 / (1 + e^s) written to stay finite for large s
+    alive = F.when(F.col("x") == 0, F.lit(1.0)).otherwise(
+        F.when(log_odds > 0, F.exp(-log_odds) / (F.exp(-log_odds) + 1)).otherwise(1 / (F.exp(log_odds) + 1)))
+    return summary.select("customer_id", "x", "t_x", "T", alive.alias("p_alive"))
+
+
 def expected_spend_column(params: dict) -> F.Column:
     p, q, g = (float(params[k]) for k in ("p", "q", "gamma"))
     den = F.lit(p) * F.col("x") + F.lit(q - 1.0)

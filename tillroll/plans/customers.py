@@ -118,6 +118,23 @@ def clv_holdout_validation(spark: SparkSession, folder: str, calibration_end=dt.
     return result
 
 
+def customer_churn_risk(spark: SparkSession, folder: str, as_of=AS_OF, params: dict | None = None) -> DataFrame:
+    """Repeat customers ranked by churn risk: 1 − P(alive) under a BG/NBD model fitted on these sales.
+
+    The churn-risk audience of the marketing team: the highest risks first,
+    with each customer's segment, spend and days since the last purchase.
+    """
+    w = warehouse(spark, folder)
+    summary = clv.clv_summary(w.invoice_sales, as_of).persist()
+    fitted = params if params is not None else clv.bgnbd_fit(summary).params
+    metrics = rfm.rfm_metrics(w.fact, w.current_dim, as_of)
+    alive = clv.probability_alive(summary.where(F.col("x") > 0), fitted)
+    return (alive.join(metrics.select("customer_id", "country", "recency", "monetary"), "customer_id")
+            .join(rfm.rfm_scores(metrics).select("customer_id", "segment"), "customer_id")
+            .select("customer_id", "segment", "country", "recency", "monetary", "p_alive",
+                    (1 - F.col("p_alive")).alias("churn_risk")))
+
+
 def rfm_segmentation(spark: SparkSession, folder: str, root: str | None = None, as_of=AS_OF,
                      publish: bool = True) -> DataFrame:
     """Score and segment every customer, attach predicted 12-month value from fitted models, publish."""
