@@ -1,77 +1,81 @@
 """Keep daily revenue and customer activity current as workbook deliveries land.
 
 Deliveries arrive as files in a landing folder and are read with Structured
-Streaming. Each micro-batch is merged into a line-state table holding the
-current clean contribution of every workbook row: a newer delivery of a file
-replaces all rows of that file's earlier delivery, an older one changes
-nothing, and landing-retry copies count once. After the merge the daily
-revenue and customer activity tables are republished, so every delivery is
-reflected as soon as its batch commits, late lines included.
-
-Restarts are exactly-once: the stream's checkpoint records which files each
-batch read, and every published version carries its batch id, so a batch
-that is replayed after a failure finds its own version and does not apply
-twice.
+Streaming; each micro-batch is merged with ``foreachBatch``:
+
+1. Within the batch, each file's newest delivery is kept, retry copies once.
+2. ``stream_files`` records, per source file, the delivery that is current and
+   the batch that landed it. A batch delivery replaces the current one only
+   when it is newer, so a late, older redelivery changes nothing.
+3. The rows of deliveries that become current are published as that batch's
+   line table ``stream_lines/b<batch>``; the rows they replace are read back
+   only from the batch tables that hold them.
+4. Net contributions (+ new rows, − replaced rows) are merged into two
+   invoice-grain tables in exact decimals: ``stream_day_invoices`` (day,
+   invoice) and ``stream_customer_invoices`` (customer, invoice, invoice
+   time). Daily revenue and customer activity are derived from these.
+
+A batch therefore costs its own rows, the rows it replaces and the
+invoice-grain tables, not a pass over every line ever landed. Every version
+written carries the batch id, and the customer table is committed last, so a
+batch replayed after a failure finds its work done and is skipped: restarts
+from the stream checkpoint are exactly-once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.columns import PRICE_DECIMAL, QUANTITY_DECIMAL, parse_decimal
 from tillroll.operators import cleaning
 from tillroll.schemas import INVOICE_LINES
 from tillroll.sources.sinks import Warehouse
 
-STATE = "stream_line_state"
+FILES = "stream_files"
+DAY_INVOICES = "stream_day_invoices"
+CUSTOMER_INVOICES = "stream_customer_invoices"
 DAILY = "streaming_daily_revenue"
 CUSTOMERS = "streaming_customer_activity"
-
-STATE_COLUMNS = ["source_file", "source_row", "loaded_at", "invoice", "customer_id", "invoicedate",
-                 "date_only", "total_amount", "clean"]
+AMOUNT = "decimal(38,12)"
 
 
 def line_contributions(rows: DataFrame) -> DataFrame:
-    """Per landed row: whether cleaning keeps it and what it adds to the aggregates."""
+    """Per landed row: whether cleaning keeps it and what it adds to the aggregates (exact amount)."""
     clean = F.col("reason").isNull()
-    return cleaning.judge(rows).select(
-        "source_file", "source_row", "loaded_at", "invoice",
-        F.when(clean, F.col("_c")).alias("customer_id"),
-        "invoicedate", F.to_date("invoicedate").alias("date_only"),
-        F.when(clean, F.col("_q") * F.col("_p")).alias("total_amount"),
-        clean.alias("clean"))
+    amount = parse_decimal(F.col("quantity"), QUANTITY_DECIMAL) * parse_decimal(F.col("price"), PRICE_DECIMAL)
+    return cleaning.judge(rows).where(clean).select(
+        "source_file", "source_row", "loaded_at", "invoice", F.col("_c").alias("customer_id"),
+        "invoicedate", F.to_date("invoicedate").alias("date_only"), amount.cast(AMOUNT).alias("amount"))
 
 
-def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """New line state after a micro-batch: newest delivery per file wins, copies once."""
+def newest_in_batch(batch: DataFrame) -> DataFrame:
     latest = batch.groupBy("source_file").agg(F.max("loaded_at").alias("_latest"))
-    incoming = (batch.join(latest, "source_file").where(F.col("loaded_at") == F.col("_latest"))
-                .select(*[f.name for f in INVOICE_LINES.fields]).distinct())
-    incoming = line_contributions(incoming)
-    if state is None:
-        return incoming
-    current = state.groupBy("source_file").agg(F.max("loaded_at").alias("_current"))
-    newer = (latest.join(current, "source_file", "left")
-             .where(F.col("_current").isNull() | (F.col("_latest") > F.col("_current")))
-             .select("source_file"))
-    kept = state.join(newer, "source_file", "left_anti")
-    return kept.unionByName(incoming.join(newer, "source_file", "left_semi"))
-
-
-def daily_revenue(state: DataFrame) -> DataFrame:
-    clean = state.where(F.col("clean") & F.col("date_only").isNotNull())
-    return clean.groupBy("date_only").agg(F.sum("total_amount").alias("revenue"),
-                                          F.count(F.lit(1)).alias("lines"),
-                                          F.count_distinct("invoice").alias("invoices"))
-
-
-def customer_activity(state: DataFrame) -> DataFrame:
-    clean = state.where(F.col("clean"))
-    return clean.groupBy("customer_id").agg(
+    return (batch.join(latest, "source_file").where(F.col("loaded_at") == F.col("_latest"))
+            .select(*INVOICE_LINES.fieldNames()).distinct())
+
+
+def _merge_net(old: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
+    """Add signed deltas to a net table and drop keys whose line count reaches zero."""
+    both = delta if old is None else old.unionByName(delta)
+    return (both.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").cast(AMOUNT).alias("amount"))
+            .where(F.col("lines") != 0))
+
+
+def daily_revenue(day_invoices: DataFrame) -> DataFrame:
+    live = day_invoices.where(F.col("date_only").isNotNull())
+    return live.groupBy("date_only").agg(F.sum("amount").alias("revenue"), F.sum("lines").alias("lines"),
+                                         F.count(F.lit(1)).alias("invoices"))
+
+
+def customer_activity(customer_invoices: DataFrame) -> DataFrame:
+    return customer_invoices.groupBy("customer_id").agg(
         F.min("invoicedate").alias("first_purchase_at"), F.max("invoicedate").alias("last_purchase_at"),
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice").alias("invoices"),
-        F.sum("total_amount").alias("spend"))
+        F.sum("lines").alias("lines"), F.count_distinct("invoice").alias("invoices"),
+        F.sum("amount").alias("spend"))
 
 
 def _batch_done(wh: Warehouse, batch_id: int) -> bool:
@@ -80,18 +84,53 @@ def _batch_done(wh: Warehouse, batch_id: int) -> bool:
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch and republish the state and both aggregates."""
+    """Merge one micro-batch of landed rows into the stream's tables."""
     wh = Warehouse(spark, root)
     if _batch_done(wh, batch_id):
         return
-    state = wh.read(STATE) if wh.exists(STATE) else None
-    staged = wh.stage(STATE, merge_batch(state, batch), tag=f"b{batch_id:012d}")
-    new_state = wh.read_staged(staged)
-    daily = wh.stage(DAILY, daily_revenue(new_state), tag=f"b{batch_id:012d}")
-    customers = wh.stage(CUSTOMERS, customer_activity(new_state), tag=f"b{batch_id:012d}")
-    # the customer table is committed last: its marker records that the batch is complete
-    for version in (staged, daily, customers):
-        wh.commit(version)
+    tag = f"b{batch_id:012d}"
+    incoming = newest_in_batch(batch).persist()
+    try:
+        offered = incoming.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+        current = wh.read(FILES) if wh.exists(FILES) else None
+        if current is None:
+            replacing = offered.withColumn("old_batch", F.lit(None).cast("long"))
+        else:
+            replacing = (offered.join(current.select("source_file", F.col("loaded_at").alias("_cur"),
+                                                     F.col("batch_id").alias("old_batch")), "source_file", "left")
+                         .where(F.col("_cur").isNull() | (F.col("loaded_at") > F.col("_cur"))).drop("_cur"))
+        replacing = replacing.persist()
+        old_batches = [r["old_batch"] for r in replacing.select("old_batch").distinct().collect()
+                       if r["old_batch"] is not None]
+        new_rows = line_contributions(incoming.join(replacing.select("source_file"), "source_file", "left_semi"))
+        lines = wh.stage(f"stream_lines/{tag}", new_rows, tag=tag)
+        added = wh.read_staged(lines).withColumn("sign", F.lit(1))
+        parts = [added]
+        for old in old_batches:
+            old_rows = (wh.read(f"stream_lines/b{old:012d}")
+                        .join(replacing.where(F.col("old_batch") == old).select("source_file"), "source_file", "left_semi"))
+            parts.append(old_rows.withColumn("sign", F.lit(-1)))
+        delta = reduce(DataFrame.unionByName, parts).select(
+            "date_only", "invoice", "customer_id", "invoicedate",
+            F.col("sign").cast("long").alias("lines"), (F.col("amount") * F.col("sign")).cast(AMOUNT).alias("amount"))
+        day_keys, customer_keys = ["date_only", "invoice"], ["customer_id", "invoice", "invoicedate"]
+        days = wh.stage(DAY_INVOICES, _merge_net(wh.read(DAY_INVOICES) if wh.exists(DAY_INVOICES) else None,
+                                                 delta.select(*day_keys, "lines", "amount"), day_keys), tag=tag)
+        custs = wh.stage(CUSTOMER_INVOICES,
+                         _merge_net(wh.read(CUSTOMER_INVOICES) if wh.exists(CUSTOMER_INVOICES) else None,
+                                    delta.select(*customer_keys, "lines", "amount"), customer_keys), tag=tag)
+        files_now = replacing.select("source_file", "loaded_at", F.lit(batch_id).cast("long").alias("batch_id"))
+        if current is not None:
+            files_now = current.join(replacing.select("source_file"), "source_file", "left_anti").unionByName(files_now)
+        files = wh.stage(FILES, files_now, tag=tag)
+        daily = wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag)
+        customers = wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag)
+        # the customer table is committed last: its marker records that the batch is complete
+        for version in (lines, days, custs, files, daily, customers):
+            wh.commit(version)
+        replacing.unpersist()
+    finally:
+        incoming.unpersist()
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
@@ -108,10 +147,11 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).read(DAILY).select(
-        "date_only", F.col("revenue").cast("double").alias("revenue"), "lines", "invoices")
+        "date_only", F.col("revenue").cast("double").alias("revenue"), F.col("lines").cast("long").alias("lines"),
+        F.col("invoices").cast("long").alias("invoices"))
 
 
 def read_customer_activity(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).read(CUSTOMERS).select(
-        "customer_id", "first_purchase_at", "last_purchase_at", "lines", "invoices",
-        F.col("spend").cast("double").alias("spend"))
+        "customer_id", "first_purchase_at", "last_purchase_at", F.col("lines").cast("long").alias("lines"),
+        F.col("invoices").cast("long").alias("invoices"), F.col("spend").cast("double").alias("spend"))
