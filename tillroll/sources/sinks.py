@@ -31,6 +31,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        # versions this instance made current; saves re-reading their markers
+        self._known: dict[str, dict] = {}
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -43,6 +45,8 @@ class Warehouse:
             return None
 
     def current_version(self, name: str) -> dict | None:
+        if name in self._known:
+            return self._known[name]
         markers = self._markers(name)
         if markers is None:
             return None
@@ -81,6 +85,7 @@ class Warehouse:
                   "fmt": staged["fmt"], "rows": staged["rows"]}
         (self.spark.createDataFrame([marker], "version string, published_at timestamp, fmt string, rows long")
          .coalesce(1).write.mode("append").json(f"{self._table_dir(staged['name'])}/{MARKERS}"))
+        self._known[staged["name"]] = marker
         return marker
 
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None) -> dict:
