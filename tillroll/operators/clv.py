@@ -181,12 +181,27 @@ def _maximize(evaluate, phi0: np.ndarray, max_iter: int = 400, tol: float = 1e-1
     return phi, ll, False, max_iter
 
 
-def _x_histogram(inputs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct repeat counts x and their customer counts (bounded by the calendar)."""
-    rows = inputs.groupBy("x").agg(F.sum("n").alias("n")).collect()
+ROWS_PER_PARTITION = 500_000
+
+
+def _x_histogram(inputs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Distinct repeat counts x, their customer counts (bounded by the calendar) and the input rows."""
+    rows = inputs.groupBy("x").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
     xs = np.array([row["x"] for row in rows], dtype=float)
     ns = np.array([row["n"] for row in rows], dtype=float)
-    return xs, ns
+    return xs, ns, int(sum(row["rows"] for row in rows))
+
+
+def _fit_inputs(histogram: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Persist the model-input histogram in as many partitions as its size needs.
+
+    Every optimiser iteration is one pass over it, so a small histogram in a
+    few partitions keeps each pass to a few tasks, while a large one stays
+    spread over the cluster.
+    """
+    xs, ns, rows = _x_histogram(histogram)
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    return histogram.repartition(parts).persist(), xs, ns
 
 
 def _partition_sums(inputs: DataFrame, partial, thetas: np.ndarray) -> np.ndarray:
@@ -217,13 +232,12 @@ def _digamma_v(v: np.ndarray) -> np.ndarray:
 
 def bgnbd_fit(summary: DataFrame, start: dict | None = None, max_iter: int = 400) -> FitResult:
     """Unpenalised maximum likelihood of BG/NBD (r, alpha, a, b) on customers with x > 0."""
-    inputs = (summary.where(F.col("x") > 0)
-              .groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("x").cast("double").alias("x"), F.col("t_x").cast("double").alias("t_x"),
-                      F.col("T").cast("double").alias("T"), F.col("n").cast("double").alias("n"))
-              .persist())
+    histogram = (summary.where(F.col("x") > 0)
+                 .groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.col("x").cast("double").alias("x"), F.col("t_x").cast("double").alias("t_x"),
+                         F.col("T").cast("double").alias("T"), F.col("n").cast("double").alias("n")))
+    inputs, xs, ns = _fit_inputs(histogram)
     try:
-        xs, ns = _x_histogram(inputs)
         customers = int(ns.sum())
         if customers == 0:
             raise ValueError("no repeat customers to fit")
@@ -278,12 +292,11 @@ def bgnbd_fit(summary: DataFrame, start: dict | None = None, max_iter: int = 400
 
 def gamma_gamma_fit(summary: DataFrame, start: dict | None = None, max_iter: int = 400) -> FitResult:
     """Unpenalised maximum likelihood of Gamma-Gamma (p, q, gamma) on customers with x > 0 and m > 0."""
-    inputs = (summary.where((F.col("x") > 0) & (F.col("m") > 0))
-              .groupBy("x", "m").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("x").cast("double").alias("x"), "m", F.col("n").cast("double").alias("n"))
-              .persist())
+    histogram = (summary.where((F.col("x") > 0) & (F.col("m") > 0))
+                 .groupBy("x", "m").agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.col("x").cast("double").alias("x"), "m", F.col("n").cast("double").alias("n")))
+    inputs, xs, ns = _fit_inputs(histogram)
     try:
-        xs, ns = _x_histogram(inputs)
         customers = int(ns.sum())
         if customers == 0:
             raise ValueError("no repeat customers with positive spend to fit")
