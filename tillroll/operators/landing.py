@@ -51,7 +51,8 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     first and last delivery of each repeated file on ``source_row`` with
     null-safe equality of every business column.
     """
-    rows = lines.dropDuplicates(["source_file", "loaded_at", "source_row"])
+    # rows equal in (source_file, loaded_at, source_row) are exact copies
+    rows = lines.distinct()
     deliveries = (lines.groupBy("source_file")
                   .agg(F.count_distinct("loaded_at").alias("deliveries"),
                        F.min("loaded_at").alias("first_loaded_at"),

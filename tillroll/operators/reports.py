@@ -159,7 +159,12 @@ def favourite_products(sales: DataFrame) -> DataFrame:
 
 def customer_360(sales: DataFrame, metrics: DataFrame, scores: DataFrame, predicted: DataFrame,
                  invoice_sales: DataFrame | None = None) -> DataFrame:
-    """One profile row per customer: RFM, segment, cohort, predicted value and favourite product."""
+    """One profile row per customer: RFM, segment, cohort, predicted value and favourite product.
+
+    ``sales`` may be the fact itself: products are summed per (customer,
+    product) before anything is joined, and the left joins from ``metrics``
+    keep only the customers it holds.
+    """
     from tillroll.operators.cohorts import customer_cohorts
 
     return (metrics

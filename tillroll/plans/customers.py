@@ -187,7 +187,7 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     metrics = rfm.rfm_metrics(w.fact, w.current_dim, AS_OF)
     predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
-    return reports.customer_360(w.sales, metrics, rfm.rfm_scores(metrics), predicted, w.invoice_sales)
+    return reports.customer_360(w.fact, metrics, rfm.rfm_scores(metrics), predicted, w.invoice_sales)
 
 
 # ---------------------------------------------------------------- cohorts
