@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 
 def ingest_invoice_lines(spark: SparkSession, folder: str, root: str | None = None,
-                         publish: bool = False) -> DataFrame:
-    """Land deliveries as one current row per (source_file, source_row)."""
+                         publish: bool = True) -> DataFrame:
+    """Land deliveries as one current row per (source_file, source_row) and publish the landed table."""
     landed = landed_lines(spark, folder)
     if publish:
         wh = Warehouse(spark, root)
