@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, landing, star
 from tillroll.plans.inputs import landed_lines, typed_lines
+from tillroll.schemas import CLEAN_LINES
 from tillroll.sources import tables
 from tillroll.sources.sinks import Warehouse
 
@@ -35,19 +36,25 @@ def ingest_invoice_lines(spark: SparkSession, folder: str, root: str | None = No
 
 def clean_invoice_lines(spark: SparkSession, folder: str, root: str | None = None,
                         export_csv: bool = True) -> DataFrame:
-    """Clean the landed lines; export them as a CSV folder and log counts before and after."""
+    """Clean the landed lines, publish them, export them as a CSV folder and log counts before and after.
+
+    Landing runs once: the clean lines are written as a Parquet table, the
+    CSV export and the returned DataFrame read that table.
+    """
     landed = landed_lines(spark, folder)
-    clean = cleaning.clean_invoice_lines(landed)
-    if export_csv:
-        # counted and exported: two passes over the landed lines, which spill to disk when large
-        landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            audit = cleaning.cleaning_audit(landed).first()
-            log.info("cleaning: %s landed lines, %s clean lines", audit["rows_in"], audit["rows_out"])
-            Warehouse(spark, root).publish("exports/cleaned_lines_csv", cleaning.clean_invoice_lines(landed),
-                                           fmt="csv", rows=audit["rows_out"])
-        finally:
-            landed.unpersist()
+    if not export_csv:
+        return cleaning.clean_invoice_lines(landed)
+    wh = Warehouse(spark, root)
+    # read twice (clean table and line count); spills to disk when large
+    landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        marker = wh.publish("clean_invoice_lines", cleaning.clean_invoice_lines(landed))
+        rows_in = landed.count()
+    finally:
+        landed.unpersist()
+    clean = wh.read("clean_invoice_lines", CLEAN_LINES)
+    wh.publish("exports/cleaned_lines_csv", clean, fmt="csv", rows=marker["rows"])
+    log.info("cleaning: %s landed lines, %s clean lines", rows_in, marker["rows"])
     return clean
 
 
