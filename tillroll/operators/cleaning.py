@@ -23,7 +23,7 @@ CLEAN_COLUMNS = ["source_file", "source_row", "invoice", "stockcode", "descripti
                  "invoicedate", "price", "customer_id", "country", "total_amount", "date_only"]
 
 
-def judge(landed: DataFrame) -> DataFrame:
+def classify_lines(landed: DataFrame) -> DataFrame:
     """Landed lines with parsed ``_q``, ``_p``, ``_c`` and the first failed rule as ``reason``.
 
     Each text is parsed once per row; the rule chain and every later use read
@@ -43,7 +43,7 @@ def judge(landed: DataFrame) -> DataFrame:
 
 def typed_lines(landed: DataFrame) -> DataFrame:
     """Clean lines with typed columns, keeping ``loaded_at`` for source order."""
-    return (judge(landed).where(F.col("reason").isNull())
+    return (classify_lines(landed).where(F.col("reason").isNull())
             .select("source_file", "source_row", "loaded_at", "invoice", "stockcode", "description",
                     F.col("_q").alias("quantity"), "invoicedate", F.col("_p").alias("price"),
                     F.col("_c").alias("customer_id"), "country",
@@ -60,7 +60,7 @@ def clean_invoice_lines(landed: DataFrame) -> DataFrame:
 
 def reject_invoice_lines(landed: DataFrame) -> DataFrame:
     """Every removed line with its raw text and the first rule it fails."""
-    return (judge(landed).where(F.col("reason").isNotNull())
+    return (classify_lines(landed).where(F.col("reason").isNotNull())
             .select("source_file", "source_row", "loaded_at", "invoice", "quantity", "price",
                     "customer_id", "reason"))
 
@@ -69,7 +69,7 @@ def cleaning_audit(landed: DataFrame) -> DataFrame:
     """One row: lines in and out, share removed and removed lines per first failed rule."""
     reason = F.col("reason")
     counts = [F.count_if(reason == F.lit(rule)).alias(rule) for rule in RULES]
-    agg = judge(landed).agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(reason.isNull()).alias("rows_out"),
+    agg = classify_lines(landed).agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(reason.isNull()).alias("rows_out"),
                             *counts)
     return agg.select(
         "rows_in", "rows_out",

@@ -2,7 +2,7 @@ WITH latest AS (SELECT source_file, max(loaded_at) AS latest FROM invoice_lines
 landed AS (
   SELECT DISTINCT i.* FROM invoice_lines i JOIN latest l ON i.source_file = l.source_file AND i.loaded_at = l.latest
 ),
-judged AS (SELECT CASE
+classified AS (SELECT CASE
     WHEN NOT coalesce(regexp_full_match(customer_id, '-?[0-9]+(\.[0-9]+)?'), false) THEN 'no_customer'
     WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
     WHEN NOT coalesce(regexp_full_match(quantity, '-?[0-9]+(\.[0-9]+)?'), false) THEN 'bad_quantity'
@@ -18,4 +18,4 @@ SELECT count(*) AS rows_in, count(*) FILTER (WHERE reason IS NULL) AS rows_out,
        count(*) FILTER (WHERE reason = 'bad_price') AS bad_price,
        count(*) FILTER (WHERE reason = 'non_positive_quantity') AS non_positive_quantity,
        count(*) FILTER (WHERE reason = 'non_positive_price') AS non_positive_price
-FROM judged
+FROM classified

@@ -2,7 +2,7 @@ WITH latest AS (SELECT source_file, max(loaded_at) AS latest FROM invoice_lines
 landed AS (
   SELECT DISTINCT i.* FROM invoice_lines i JOIN latest l ON i.source_file = l.source_file AND i.loaded_at = l.latest
 ),
-judged AS (SELECT *,
+classified AS (SELECT *,
   CASE
     WHEN NOT coalesce(regexp_full_match(customer_id, '-?[0-9]+(\.[0-9]+)?'), false) THEN 'no_customer'
     WHEN coalesce(starts_with(invoice, 'C'), false) THEN 'cancelled'
@@ -17,7 +17,7 @@ typed AS (
          CAST(trunc(CAST(customer_id AS DECIMAL(38,6))) AS BIGINT) AS customer_id, country,
          CAST(quantity AS DOUBLE) * CAST(price AS DOUBLE) AS total_amount, CAST(invoicedate AS DATE) AS date_only,
          quantity AS quantity_text, price AS price_text
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 )
 SELECT customer_id, list_sort(list(DISTINCT country) FILTER (WHERE country IS NOT NULL)) AS countries,
        count(*) AS lines,

@@ -47,7 +47,7 @@ def line_contributions(rows: DataFrame) -> DataFrame:
     """Per landed row: whether cleaning keeps it and what it adds to the aggregates (exact amount)."""
     clean = F.col("reason").isNull()
     amount = parse_decimal(F.col("quantity"), QUANTITY_DECIMAL) * parse_decimal(F.col("price"), PRICE_DECIMAL)
-    return cleaning.judge(rows).where(clean).select(
+    return cleaning.classify_lines(rows).where(clean).select(
         "source_file", "source_row", "loaded_at", "invoice", F.col("_c").alias("customer_id"),
         "invoicedate", F.to_date("invoicedate").alias("date_only"), amount.cast(AMOUNT).alias("amount"))
 
