@@ -14,26 +14,32 @@ def _star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column of the warehouse tables, flagging NOT NULL and primary-key columns."""
     return quality.null_audit(_star_tables(spark, folder))
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate and null primary keys of the warehouse tables."""
     return quality.primary_key_audit(_star_tables(spark, folder))
 
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose customer or product has no dimension row."""
     w = warehouse(spark, folder)
     return quality.foreign_key_audit(w.fact, w.dim_customer, w.dim_product)
 
 
 def column_width_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values longer than the warehouse's declared column widths."""
     return quality.column_width_audit(_star_tables(spark, folder))
 
 
 def first_purchase_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose recorded first purchase date disagrees with their earliest fact sale."""
     w = warehouse(spark, folder)
     return quality.first_purchase_audit(w.fact, w.current_dim)
 
 
 def repeated_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows repeated with new sale ids, the trace of a reload without clearing."""
     return quality.repeated_load_report(warehouse(spark, folder).fact)

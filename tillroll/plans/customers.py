@@ -32,45 +32,54 @@ def current_dim_customer(spark: SparkSession, folder: str, root: str | None = No
 
 
 def rfm_metrics(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Per customer: last purchase, distinct invoices, total spend, country and days since the last purchase."""
     w = warehouse(spark, folder)
     return rfm.rfm_metrics(w.fact, w.current_dim, as_of)
 
 
 def rfm_scores(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Recency, frequency and spend quintile scores (ties by customer id) and the segment label."""
     return rfm.rfm_scores(rfm_metrics(spark, folder, as_of))
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per RFM segment."""
     return rfm.segment_distribution(rfm_scores(spark, folder))
 
 
 def segment_audience(spark: SparkSession, folder: str, segments=("Champions", "Hibernating")) -> DataFrame:
+    """Customers in chosen segments (by default the VIP and churn-risk lists) with their RFM values."""
     metrics = rfm_metrics(spark, folder)
     return rfm.segment_audience(metrics, rfm.rfm_scores(metrics), segments)
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Score sums and mean recency, frequency and spend per segment, for the segment dashboard."""
     metrics = rfm_metrics(spark, folder)
     return rfm.segment_profile(metrics, rfm.rfm_scores(metrics))
 
 
 def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, revenue and share of revenue per segment."""
     metrics = rfm_metrics(spark, folder)
     return rfm.segment_revenue(metrics, rfm.rfm_scores(metrics))
 
 
 def revenue_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue, active customers and invoices of each segment's customers."""
     w = warehouse(spark, folder)
     scores = rfm.rfm_scores(rfm.rfm_metrics(w.fact, w.current_dim, AS_OF))
     return rfm.revenue_by_segment_month(w.invoice_sales, scores)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per (segment at mid-year, segment at year end); 'New' when unknown at mid-year."""
     w = warehouse(spark, folder)
     return rfm.segment_migration(w.fact, w.current_dim)
 
 
 def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per segment with RFM recomputed as of every Sunday on the sales known by then."""
     w = warehouse(spark, folder)
     return rfm.segment_history(w.fact, w.current_dim)
 
@@ -78,16 +87,19 @@ def segment_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lifetime value
 
 def clv_summary(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Per customer: repeat purchase days x, span t_x, age T and mean repeat-day spend m."""
     return clv.clv_summary(warehouse(spark, folder).invoice_sales, as_of)
 
 
 def bgnbd_fit(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """BG/NBD parameters by maximum likelihood on repeat customers, with convergence and bound flags."""
     fit = clv.bgnbd_fit(clv_summary(spark, folder, as_of))
     log.info("BG/NBD fit: %s", fit)
     return clv.fit_as_frame(spark, fit)
 
 
 def gamma_gamma_fit(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Gamma-Gamma parameters by maximum likelihood on repeat customers with positive spend."""
     fit = clv.gamma_gamma_fit(clv_summary(spark, folder, as_of))
     log.info("Gamma-Gamma fit: %s", fit)
     return clv.fit_as_frame(spark, fit)
@@ -95,15 +107,18 @@ def gamma_gamma_fit(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
 
 def expected_purchases(spark: SparkSession, folder: str, params: dict = SCORING_BGNBD,
                        t: float = 365.0) -> DataFrame:
+    """Expected purchases of each customer in the next ``t`` days under given BG/NBD parameters."""
     return clv.expected_purchases(clv_summary(spark, folder), params, t)
 
 
 def expected_spend(spark: SparkSession, folder: str, params: dict = SCORING_GAMMA_GAMMA) -> DataFrame:
+    """Expected spend per purchase of each repeat customer under given Gamma-Gamma parameters."""
     return clv.expected_spend(clv_summary(spark, folder), params)
 
 
 def predicted_clv(spark: SparkSession, folder: str, bgnbd: dict = SCORING_BGNBD,
                   gamma_gamma: dict = SCORING_GAMMA_GAMMA) -> DataFrame:
+    """Discounted 12-month predicted revenue per customer under given model parameters."""
     return clv.predicted_clv(clv_summary(spark, folder), bgnbd, gamma_gamma)
 
 
@@ -177,6 +192,7 @@ def segmentation_table(spark: SparkSession, fact: DataFrame, current_dim: DataFr
 
 
 def top_clv_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The customers with the highest predicted 12-month value, with segment, spend and country."""
     w = warehouse(spark, folder)
     metrics = rfm.rfm_metrics(w.fact, w.current_dim, AS_OF)
     predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
@@ -184,6 +200,7 @@ def top_clv_customers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer: RFM, segment, cohort, predicted value and favourite product."""
     w = warehouse(spark, folder)
     metrics = rfm.rfm_metrics(w.fact, w.current_dim, AS_OF)
     predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
@@ -206,18 +223,22 @@ def cohort_table(spark: SparkSession, sales: DataFrame, root: str | None = None,
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention per acquisition cohort and month index, empty observable months counting as zero."""
     return cohorts.cohort_retention(warehouse(spark, folder).invoice_sales)
 
 
 def retention_curve(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
+    """Pooled retention for month indexes 1 to ``horizon`` and the change from the month before."""
     return cohorts.retention_curve(cohort_retention(spark, folder), horizon)
 
 
 def cohort_quality(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
+    """Acquisition months ranked by mean retention over the following ``horizon`` months."""
     return cohorts.cohort_quality(cohort_retention(spark, folder), horizon)
 
 
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and active customers per acquisition cohort and month index."""
     return cohorts.cohort_revenue(warehouse(spark, folder).invoice_sales)
 
 

@@ -59,6 +59,7 @@ def clean_invoice_lines(spark: SparkSession, folder: str, root: str | None = Non
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed and clean line counts, share removed, and removed lines per first failed rule."""
     return cleaning.cleaning_audit(landed_lines(spark, folder))
 
 
@@ -74,38 +75,47 @@ def reject_invoice_lines(spark: SparkSession, folder: str, root: str | None = No
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: first named country in source order and earliest purchase date per customer."""
     return star.dim_customer(typed_lines(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: each stock code's first description in source order, cut to 4,000 characters."""
     return star.dim_product(typed_lines(spark, folder))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension: every day from the first to the last sale day with its calendar attributes."""
     return star.dim_date(typed_lines(spark, folder))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: one row per clean line, numbered in source order, money at two decimals."""
     return star.fact_sales(typed_lines(spark, folder))
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of business-identical clean lines, which cleaning keeps, for review as real repeats."""
     return cleaning.duplicate_line_report(cleaning.clean_invoice_lines(landed_lines(spark, folder)))
 
 
 def description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock codes whose clean lines carry several descriptions, with the one the product dimension keeps."""
     return cleaning.description_conflicts(typed_lines(spark, folder))
 
 
 def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose clean lines name several countries, with the one the customer dimension keeps."""
     return cleaning.customer_country_conflicts(typed_lines(spark, folder))
 
 
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook file: landed lines and those that arrived more than a week after their invoice date."""
     return landing.late_line_report(landed_lines(spark, folder))
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook files delivered more than once, and how many rows the last delivery changed."""
     return landing.redelivered_files(tables.invoice_lines(spark, folder))
 
 

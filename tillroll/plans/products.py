@@ -25,6 +25,7 @@ STRONG_LIFT = 1.0
 
 
 def baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct product descriptions bought on each invoice."""
     w = warehouse(spark, folder)
     return basket.baskets(w.fact, w.dim_product)
 
@@ -39,12 +40,14 @@ def _mined(spark: SparkSession, folder: str, min_support=MIN_SUPPORT):
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support=MIN_SUPPORT) -> DataFrame:
+    """Every itemset, of any size, contained in at least ``min_support`` of the baskets."""
     itemsets, _ = _mined(spark, folder, min_support)
     return itemsets
 
 
 def association_rules(spark: SparkSession, folder: str, min_support=MIN_SUPPORT,
                       min_confidence=RULE_CONFIDENCE) -> DataFrame:
+    """Every rule split from a frequent itemset (multi-item consequents too) with twelve measures."""
     itemsets, n = _mined(spark, folder, min_support)
     return basket.association_rules(itemsets, n, min_confidence).drop("n_a", "n_c", "n_ac")
 
@@ -59,6 +62,7 @@ def _strong(spark: SparkSession, folder: str, min_support=MIN_SUPPORT, min_confi
 
 def strong_rules(spark: SparkSession, folder: str, min_support=MIN_SUPPORT, min_confidence=STRONG_CONFIDENCE,
                  min_lift=STRONG_LIFT) -> DataFrame:
+    """Rules with confidence of at least 0.5 and lift above 1, tested on exact counts."""
     return (_strong(spark, folder, min_support, min_confidence, min_lift)
             .select("antecedents", "consequents", "support", "confidence", "lift"))
 
@@ -99,14 +103,17 @@ def rules_table(spark: SparkSession, fact: DataFrame, dim_product: DataFrame, ro
 
 
 def top_rules(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The strong-rule count and the ``k`` rules with the highest lift, formatted as the rules table."""
     return basket.top_rules(_strong(spark, folder), k)
 
 
 def bought_together(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Each product's best companions from one-to-one strong rules, for cross-selling."""
     return basket.bought_together(_strong(spark, folder), k)
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str, min_support=MIN_SUPPORT) -> DataFrame:
+    """Item pairs bought together in at least ``min_support`` of baskets, with their counts."""
     return basket.approx_frequent_pairs(frequent_itemsets(spark, folder, min_support))
 
 
@@ -138,10 +145,12 @@ def segment_basket_rules(spark: SparkSession, folder: str, min_baskets: int = 20
 
 
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` best-selling products by units, with description and revenue."""
     w = warehouse(spark, folder)
     return reports.top_products_by_quantity(w.fact, w.dim_product, k)
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` best-selling products by revenue, with description and units."""
     w = warehouse(spark, folder)
     return reports.top_products_by_revenue(w.fact, w.dim_product, k)

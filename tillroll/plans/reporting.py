@@ -10,28 +10,34 @@ from tillroll.plans.inputs import AS_OF, SCORING_BGNBD, SCORING_GAMMA_GAMMA, war
 
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: revenue, customers, orders, lines, average order value, total predicted value."""
     w = warehouse(spark, folder)
     predicted = clv.predicted_clv(clv.clv_summary(w.invoice_sales, AS_OF), SCORING_BGNBD, SCORING_GAMMA_GAMMA)
     return reports.kpi_overview(w.fact, predicted)
 
 
 def revenue_trend(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
+    """Revenue, orders and lines per day, ISO week, month or quarter, empty periods included."""
     return reports.revenue_trend(warehouse(spark, folder).fact, grain)
 
 
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by month of the year across all years, share and rank."""
     return reports.monthly_seasonality(warehouse(spark, folder).fact)
 
 
 def weekday_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and orders by day of the week, ranked to show the busiest day."""
     return reports.weekday_revenue(warehouse(spark, folder).fact)
 
 
 def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, share of total, customers and rank per customer country."""
     return reports.country_revenue(warehouse(spark, folder).invoice_sales)
 
 
 def country_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer and average order value per customer country."""
     return reports.country_customer_value(warehouse(spark, folder).invoice_sales)
 
 
