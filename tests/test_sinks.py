@@ -39,3 +39,14 @@ def test_star_check_failure_keeps_previous_tables(spark, warehouse_root):
     with pytest.raises(refresh.RefreshError):
         refresh.publish_star(wh, bad)
     assert wh.read("fact_sales").count() == 1
+
+
+def test_jobs_read_catalog_tables(spark, data_dir):
+    from tillroll.plans import customers
+
+    folder = f"{data_dir}/sf0.001"
+    for name in ("star_fact_sales", "star_dim_customer", "star_dim_product"):
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceTempView(name)
+    from_catalog = sorted(customers.rfm_scores(spark, "catalog:").collect())
+    from_files = sorted(customers.rfm_scores(spark, folder).collect())
+    assert from_catalog == from_files and from_files
