@@ -139,7 +139,8 @@ def test_holdout_actuals_are_exact(spark, data_dir):
     assert got == expected
     predicted = sum(r["predicted_purchases"] for r in result)
     actual = sum(n for n, _ in expected.values())
-    assert predicted >= 0 and actual > 0
+    # held-out accuracy: the models are acceptable within 25% on summed purchases
+    assert actual > 0 and abs(predicted - actual) <= 0.25 * actual
 
 
 def test_segmentation_table_laws(spark, data_dir, warehouse_root):
