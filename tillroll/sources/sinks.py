@@ -57,7 +57,7 @@ class Warehouse:
         return self.current_version(name) is not None
 
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None,
-              tag: str | None = None) -> dict:
+              tag: str | None = None, count: bool = True) -> dict:
         """Write ``df`` as a new, not yet current, version of ``name``; returns its marker.
 
         Row counts of Parquet versions come from file footers; CSV versions
@@ -71,7 +71,7 @@ class Warehouse:
             writer.option("header", True).option("escape", '"').csv(path)
         else:
             writer.format(fmt).save(path)
-        if fmt != "csv":
+        if fmt != "csv" and count:
             rows = self._load(path, fmt).count()
         return {"name": name, "version": version, "fmt": fmt, "rows": rows}
 

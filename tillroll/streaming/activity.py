@@ -83,9 +83,10 @@ def _batch_done(wh: Warehouse, batch_id: int) -> bool:
     return marker is not None and marker["version"].endswith(f"-b{batch_id:012d}")
 
 
-def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                wh: Warehouse | None = None) -> None:
     """Merge one micro-batch of landed rows into the stream's tables."""
-    wh = Warehouse(spark, root)
+    wh = wh or Warehouse(spark, root)
     if _batch_done(wh, batch_id):
         return
     tag = f"b{batch_id:012d}"
@@ -103,7 +104,7 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
         old_batches = [r["old_batch"] for r in replacing.select("old_batch").distinct().collect()
                        if r["old_batch"] is not None]
         new_rows = line_contributions(incoming.join(replacing.select("source_file"), "source_file", "left_semi"))
-        lines = wh.stage(f"stream_lines/{tag}", new_rows, tag=tag)
+        lines = wh.stage(f"stream_lines/{tag}", new_rows, tag=tag, count=False)
         added = wh.read_staged(lines).withColumn("sign", F.lit(1))
         parts = [added]
         for old in old_batches:
@@ -115,16 +116,18 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
             F.col("sign").cast("long").alias("lines"), (F.col("amount") * F.col("sign")).cast(AMOUNT).alias("amount"))
         day_keys, customer_keys = ["date_only", "invoice"], ["customer_id", "invoice", "invoicedate"]
         days = wh.stage(DAY_INVOICES, _merge_net(wh.read(DAY_INVOICES) if wh.exists(DAY_INVOICES) else None,
-                                                 delta.select(*day_keys, "lines", "amount"), day_keys), tag=tag)
+                                                 delta.select(*day_keys, "lines", "amount"), day_keys),
+                        tag=tag, count=False)
         custs = wh.stage(CUSTOMER_INVOICES,
                          _merge_net(wh.read(CUSTOMER_INVOICES) if wh.exists(CUSTOMER_INVOICES) else None,
-                                    delta.select(*customer_keys, "lines", "amount"), customer_keys), tag=tag)
+                                    delta.select(*customer_keys, "lines", "amount"), customer_keys),
+                         tag=tag, count=False)
         files_now = replacing.select("source_file", "loaded_at", F.lit(batch_id).cast("long").alias("batch_id"))
         if current is not None:
             files_now = current.join(replacing.select("source_file"), "source_file", "left_anti").unionByName(files_now)
-        files = wh.stage(FILES, files_now, tag=tag)
-        daily = wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag)
-        customers = wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag)
+        files = wh.stage(FILES, files_now, tag=tag, count=False)
+        daily = wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag, count=False)
+        customers = wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag, count=False)
         # the customer table is committed last: its marker records that the batch is complete
         for version in (lines, days, custs, files, daily, customers):
             wh.commit(version)
@@ -139,8 +142,10 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
     source = (spark.readStream.schema(INVOICE_LINES)
               .option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing_dir))
+    # one warehouse handle for the whole run: it remembers the versions it committed
+    wh = Warehouse(spark, root)
     return (source.writeStream
-            .foreachBatch(lambda batch, batch_id: apply_batch(spark, root, batch, batch_id))
+            .foreachBatch(lambda batch, batch_id: apply_batch(spark, root, batch, batch_id, wh))
             .option("checkpointLocation", checkpoint)
             .start())
 
