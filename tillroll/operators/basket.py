@@ -205,4 +205,8 @@ def grouped_strong_rules(group_baskets: DataFrame, group_col: str, min_baskets:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
+    # the rules are small: keep them and release the grouped baskets they came from
+    out = out.persist()
+    out.count()
+    group_baskets.unpersist()
     return out
