@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import clv, cleaning, cohorts, landing, rfm, star
 from tillroll.schemas import INVOICE_LINES

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.schemas import INVOICE_LINES, WORKBOOK_COLUMNS
 
 SOURCE_ORDER = ["loaded_at", "source_file", "source_row"]
-ROW_KEY = ["source_file", "source_row"]
 
 
 def source_order_struct() -> F.Column:
