@@ -45,17 +45,23 @@ def text_slices(column: pa.Array):
         row = end
 
 
-def word_hashes(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a run of texts, and each text's bounds among them."""
+def word_hashes(bounds: np.ndarray, data: np.ndarray, punctuation: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of a run of texts, each text's bounds among them, and where they start.
+
+    With ``punctuation``, a comma or full stop that ends a word is one of its own.
+    """
     lower = data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
+    if punctuation and len(data) > 2:
+        ends = (data[1:-1] == 44) | (data[1:-1] == 46)
+        begins[1:-1] |= ends & (lower[:-2] >= 97) & (lower[:-2] <= 122) & ~solid[2:]
     firsts = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins[firsts] = solid[firsts]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), starts
     # place of each byte in its word, counting the white space behind it too
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
@@ -63,7 +69,7 @@ def word_hashes(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     powers[1:] = _BASE
     powers = np.multiply.accumulate(powers)
     value = (lower[starts[0]:].astype(np.uint64) + np.uint64(1)) * powers[place] * solid[starts[0]:]
-    return mix(np.add.reduceat(value, starts - starts[0])), np.searchsorted(starts, bounds)
+    return mix(np.add.reduceat(value, starts - starts[0])), np.searchsorted(starts, bounds), starts
 
 
 def shingle_sets(column: pa.Array):
@@ -73,7 +79,7 @@ def shingle_sets(column: pa.Array):
     shingle; a text without words has none.
     """
     for _, bounds, data in text_slices(column):
-        words, at = word_hashes(bounds, data)
+        words, at, _ = word_hashes(bounds, data)
         runs = np.zeros(0, np.uint64)
         if len(words) >= WIDTH:
             n = len(words) - WIDTH + 1
