@@ -3,10 +3,10 @@
 Documents times shingles is a sparse 0/1 matrix A, and A A' holds the overlap
 of every two documents. Only entries that can reach the similarity are worked
 out. With every document's shingles in one common order, rare ones first, two
-similar sets must meet among the first quarter of the smaller one, and the
-places where they meet bound the overlap that is still possible. These columns
-give the candidates; blocks of the remaining columns then add up each
-candidate's overlap until it falls below the size-derived bound or is complete.
+similar sets must meet among the first quarter of either. Multiplying these
+columns counts the overlap of every candidate there, and with the set sizes
+that bounds the whole overlap. Candidates still within reach are counted over
+blocks of all columns, until the overlap is complete or out of reach.
 
 Only the connection of documents is asked for, so a pair that is connected
 already is never counted: first every document meets its best leader, and only
@@ -95,24 +95,34 @@ def overlap_reaches(a: np.ndarray, b: np.ndarray, per_100: int = PER_100) -> boo
     return shared >= needed
 
 
-def linked(pairs: DataFrame, sets: DataFrame, per_100: int = PER_100) -> DataFrame:
-    """The pairs ``(a, b)`` whose shingle sets are similar."""
+def linked(pairs: DataFrame, docs: DataFrame, per_100: int = PER_100) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts have similar shingle sets.
+
+    The texts travel, not the sets, which are larger and do not compress.
+    """
     def compare(batches):
         for batch in batches:
-            keep = [overlap_reaches(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), per_100)
-                    for x, y in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())]
+            keep = [overlap_reaches(x, y, per_100) for x, y in zip(*(shingle_sets(batch.column(c)) for c in ("of_a", "of_b")))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long"))
+    return (pairs.join(docs, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("of_a"))
+            .join(docs, F.col("b") == F.col("doc_id")).select("a", "b", "of_a", F.col("text").alias("of_b"))
+            .mapInArrow(compare, "a long, b long"))
 
 
-def possible(a: str, b: str, per_100: int = PER_100) -> Column:
-    """Size-derived bound: what is left from where two sets meet can still suffice."""
-    size = lambda x: F.col(f"{x}.size")
-    left = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place"))
-    return left * (100 + per_100) >= per_100 * (size(a) + size(b))
+def within_reach(a: str, b: str, shared: str, per_100: int = PER_100) -> Column:
+    """Size-derived bound on two sets that have ``shared`` leading shingles in common.
+
+    Up to where the leading shingles of one of them end, the overlap is known;
+    beyond, that set has only so many left.
+    """
+    left = lambda size: F.ceil(F.col(size) * per_100 / 100) - 1
+    return (F.col(shared) + F.greatest(left(a), left(b))) * (100 + per_100) >= per_100 * (F.col(a) + F.col(b))
+
+
+def comparable(a: Column, b: Column, per_100: int = PER_100) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * per_100
 
 
 def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
@@ -133,19 +143,16 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
 
     # one row per distinct set and leading shingle; only shingles in several sets matter
     entries = (named.join(classes.select(F.col("first").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-               .select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
-               .select("shingle", F.struct(F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size"), "place").alias("x")))
+               .select(F.explode("prefix").alias("shingle"), F.struct(F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size")).alias("x")))
     together = Window.partitionBy("shingle")
     shared = save(entries.withColumn("leader", F.min("x").over(together)).withColumn("n", F.count("*").over(together))
                   .where("n > 1").drop("n"))
 
-    wanted = shared.select(F.col("x.doc").alias("doc_id")).distinct()
-    sets = save(set_bytes(docs.join(wanted, "doc_id", "left_semi")))
-
-    led = (shared.where(F.col("x.doc") != F.col("leader.doc")).where(possible("x", "leader", per_100))
-           .groupBy(F.col("x.doc").alias("b"), F.col("leader.doc").alias("a")).count()
+    led = (shared.where(F.col("x.doc") != F.col("leader.doc")).where(comparable(F.col("x.size"), F.col("leader.size"), per_100))
+           .groupBy(F.col("x.doc").alias("b"), F.col("x.size").alias("size_b"), F.col("leader.doc").alias("a"), F.col("leader.size").alias("size_a"))
+           .count().where(within_reach("size_a", "size_b", "count", per_100))
            .groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b"))
-    first_links = save(linked(led, sets, per_100))
+    first_links = save(linked(save(led), docs, per_100))
     known = save(components(first_links))
 
     # whoever still meets another component: all such pairs
@@ -155,9 +162,10 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
                  .where(F.col("from") != F.col("to")).select("shingle", "x", "part"))
     left, right = mixed.select("shingle", F.col("x").alias("l"), F.col("part").alias("l_part")), mixed.select(
         "shingle", F.col("x").alias("r"), F.col("part").alias("r_part"))
-    pairs = (left.join(right, "shingle").where(F.col("l_part") < F.col("r_part")).where(possible("l", "r", per_100))
-             .select(F.col("l.doc").alias("a"), F.col("r.doc").alias("b")).distinct())
-    links = linked(pairs, sets, per_100).union(first_links)
+    pairs = (left.join(right, "shingle").where(F.col("l_part") < F.col("r_part")).where(comparable(F.col("l.size"), F.col("r.size"), per_100))
+             .groupBy(F.col("l.doc").alias("a"), F.col("l.size").alias("size_a"), F.col("r.doc").alias("b"), F.col("r.size").alias("size_b"))
+             .count().where(within_reach("size_a", "size_b", "count", per_100)).select("a", "b"))
+    links = linked(save(pairs), docs, per_100).union(first_links)
 
     # copies of a set hang on its first document
     reached = components(links).withColumnRenamed("node", "first")
@@ -167,16 +175,6 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def set_bytes(docs: DataFrame) -> DataFrame:
-    """``doc, shingles``: whole shingle sets as bytes."""
-    def scan(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())], ["doc", "shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc long, shingles binary")
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among all documents."""
     return near_duplicates(documents(spark, folder))
