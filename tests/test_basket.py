@@ -74,3 +74,30 @@ def test_rules_match_brute_force_on_random_baskets(spark):
     n_rules = sum(1 for combo in expected if len(combo) >= 2 for k in range(1, len(combo))
                   for a in itertools.combinations(combo, k) if expected[combo] * 10 >= expected[a])
     assert len(rules) == n_rules
+
+
+def test_lattice_and_pairs_at_one_basket(spark):
+    texts = "ABC ABC ABC AB A C D D DE E".split()
+    b = _baskets(spark, texts)
+    got = {"".join(r["items"]) for r in basket.frequent_itemsets(b, 0.1).collect()}
+    assert got == {"A", "B", "C", "D", "E", "AB", "AC", "BC", "ABC", "DE"}
+    pairs = {r["item_a"] + r["item_b"]: r["basket_count"] for r in basket.frequent_pairs(b, 10, 0.1).collect()}
+    assert pairs == {"AB": 4, "AC": 3, "BC": 3, "DE": 1}
+
+
+def test_one_to_one_rules_agree_with_rules_from_itemsets(spark):
+    rng = random.Random(8)
+    b = _baskets(spark, [rng.sample("ABCDEFGH", rng.randint(1, 6)) for _ in range(200)])
+    rows = lambda rules: sorted((r["antecedents"][0], r["consequents"][0], r["n_ac"], round(r["lift"], 9)) for r in basket.strong_rules(rules, 200).collect()
+                                if len(r["antecedents"]) == len(r["consequents"]) == 1)
+    from_pairs = rows(basket.pair_rules(basket.frequent_pairs(b, 200, 0.05), b, 200))
+    assert from_pairs and from_pairs == rows(basket.association_rules(basket.frequent_itemsets(b, 0.05), 200, 0.1))
+
+
+def test_rules_of_an_itemset_of_21_items(spark):
+    # one long itemset whose every proper subset is much more frequent, bar the largest ones
+    items = [f"i{k:02d}" for k in range(21)]
+    sets = [(items, 10)] + [(items[:k] + items[k + 1:], 10 if k == 0 else 1000) for k in range(21)] + [([i], 2000) for i in items]
+    table = spark.createDataFrame([(s, len(s), n) for s, n in sets], "items array<string>, size int, basket_count long")
+    rules = basket.association_rules(table, 5000, 0.5).where("size(antecedents) = 20").collect()
+    assert [(r["antecedents"], r["consequents"]) for r in rules] == [(items[1:], items[:1])]

@@ -91,3 +91,17 @@ def test_rfm_clv_and_cohorts_of_the_case(spark, landed):
 def test_duplicate_lines_are_reported(landed):
     report = cleaning.duplicate_line_report(cleaning.clean_invoice_lines(landed)).collect()
     assert [(r["invoice"], r["copies"]) for r in report] == [("1009", 2)]
+
+
+def test_numbers_end_with_their_text_and_money_is_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.columns import is_number_text
+    from tillroll.operators import star
+
+    texts = spark.createDataFrame([("6",), ("6\n",), ("6.0",), (" 6",)], "t string")
+    assert [r[0] for r in texts.select(is_number_text(F.col("t"))).collect()] == [True, False, True, False]
+    lines = spark.createDataFrame([("1", "0.00499999"), ("3", "0.0016666666666"), ("2", "123456789012345.5")], "quantity_text string, price_text string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in ("sale_id", "invoice", "customer_id", "stockcode", "date_only", "quantity")])
+    money = [(str(r.unit_price), str(r.total_amount)) for r in lines.select(*star.fact_columns()).collect()]
+    assert money[0] == ("0.00", "0.00") and money[1] == ("0.00", "0.00") and money[2][0] == "123456789012345.50"

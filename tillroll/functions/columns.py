@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A number as typed in a workbook cell: optional minus sign, digits, optional
 # decimal fraction (for example -12, 6.0, 0.001). Anything else is not a number.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Exact decimal types used when money is computed from typed text.
 QUANTITY_DECIMAL = "decimal(20,6)"

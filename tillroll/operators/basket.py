@@ -4,15 +4,16 @@ An item is a product description, so stock codes sharing a text merge into one
 item. Frequent itemsets come from Spark MLlib's parallel FP-Growth. It is run
 just below the requested support and re-filtered on exact integer counts, so
 the threshold test does not depend on floating-point rounding. MLlib's own
-rule generator emits single-item consequents only, so rules are expanded here:
-every split of a frequent itemset into antecedent and consequent, with both
-sides' counts joined from the itemset table (whose size depends on the
-threshold, not on the number of baskets).
+rule generator emits single-item consequents only, so rules are built here:
+consequents grow by one item at a time while the rule keeps its confidence,
+with both sides' counts joined from the itemset table (whose size depends on
+the threshold, not on the number of baskets).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -20,9 +21,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
 
-MAX_RULE_ITEMSET_SIZE = 20  # 2^20 − 2 splits per itemset; larger sets are refused, never truncated
-
-
 def exact_fraction(value) -> Fraction:
     """The decimal a threshold was written as (0.01 → 1/100), for exact integer tests."""
     return Fraction(repr(value)) if isinstance(value, float) else Fraction(value)
@@ -45,17 +43,15 @@ def frequent_itemsets(basket_items: DataFrame, min_support=0.01, num_partitions:
                       basket_count: int | None = None) -> DataFrame:
     """Every itemset in at least ``min_support`` of the baskets, with exact counts.
 
-    ``basket_items`` has an ``items`` array column with no repeats.
+    ``basket_items`` has an ``items`` array column with no repeats. The whole
+    lattice is listed: where the support amounts to one basket, that is every
+    subset of every basket.
     """
     n = basket_count if basket_count is not None else basket_items.count()
     threshold = exact_fraction(min_support)
     schema = "items array<string>, size int, basket_count bigint, support double"
     if n == 0:
         return basket_items.sparkSession.createDataFrame([], schema)
-    if threshold * n <= 1:
-        # a single basket would make every subset of every basket frequent
-        raise ValueError(f"minimum support {min_support} is at most one of {n} baskets; "
-                         "the itemset lattice would be every subset of every basket")
     fp = FPGrowth(itemsCol="items", minSupport=float(threshold) * (1 - 1e-9), minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
@@ -69,22 +65,25 @@ def frequent_itemsets(basket_items: DataFrame, min_support=0.01, num_partitions:
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence=0.1) -> DataFrame:
     """All rules A → C from frequent itemsets, multi-item consequents included, with twelve measures."""
-    too_big = itemsets.where(F.col("size") > MAX_RULE_ITEMSET_SIZE).limit(1).count()
-    if too_big:
-        raise ValueError(f"an itemset has more than {MAX_RULE_ITEMSET_SIZE} items; raise the minimum support")
-    counts = itemsets.select("items", "basket_count")
-    splits = (itemsets.where(F.col("size") >= 2)
-              .select(F.col("items").alias("_all"), F.col("basket_count").alias("n_ac"),
-                      F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size)") - 2)).alias("_mask"))
-              # bit i of the mask puts item i in the antecedent
-              .select("n_ac",
-                      F.expr("filter(_all, (x, i) -> ((_mask >> i) & 1) = 1)").alias("antecedents"),
-                      F.expr("filter(_all, (x, i) -> ((_mask >> i) & 1) = 0)").alias("consequents")))
+    counts = itemsets.select("items", "basket_count").persist()
     conf = exact_fraction(min_confidence)
-    with_a = (splits.join(counts.select(F.col("items").alias("antecedents"), F.col("basket_count").alias("n_a")),
-                          "antecedents")
-              .where(F.col("n_ac").cast("decimal(38,0)") * F.lit(conf.denominator)
-                     >= F.col("n_a").cast("decimal(38,0)") * F.lit(conf.numerator)))
+    antecedents = counts.select(F.col("items").alias("antecedents"), F.col("basket_count").alias("n_a"))
+    grown = counts.where(F.size("items") >= 2).select(
+        F.col("basket_count").alias("n_ac"), F.col("items").alias("antecedents"), F.array().cast("array<string>").alias("consequents"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        # moving an item to the consequent can only lower the confidence, so only rules that hold grow on;
+        # items move in ascending order, which makes every consequent once
+        moved = (grown.where(F.size("antecedents") >= 2).select("n_ac", "antecedents", "consequents", F.explode("antecedents").alias("_item"))
+                 .where((F.size("consequents") == 0) | (F.col("_item") > F.element_at(F.when(F.size("consequents") > 0, F.col("consequents")), -1)))
+                 .select("n_ac", F.array_remove("antecedents", F.col("_item")).alias("antecedents"),
+                         F.array_append("consequents", F.col("_item")).alias("consequents")))
+        grown = (moved.join(antecedents, "antecedents")
+                 .where(F.col("n_ac").cast("decimal(38,0)") * F.lit(conf.denominator)
+                        >= F.col("n_a").cast("decimal(38,0)") * F.lit(conf.numerator))).persist()
+        levels.append(grown)
+        grown = grown.drop("n_a")
+    with_a = reduce(DataFrame.unionByName, levels)
     rules = with_a.join(counts.select(F.col("items").alias("consequents"), F.col("basket_count").alias("n_c")),
                         "consequents")
     return rule_measures(rules, n_baskets)
@@ -162,20 +161,23 @@ def bought_together(strong: DataFrame, k: int = 3) -> DataFrame:
             .select("item", "rank", "companion", "lift", "confidence"))
 
 
-def approx_frequent_pairs(itemsets: DataFrame) -> DataFrame:
-    """Item pairs in at least the mining support, from the FP-Growth itemsets (exact counts)."""
-    return (itemsets.where(F.col("size") == 2)
-            .select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"),
-                    "basket_count", "support"))
+def frequent_pairs(basket_items: DataFrame, n_baskets: int, min_support=0.01) -> DataFrame:
+    """Item pairs in at least ``min_support`` of the baskets, counted directly: ``item_a, item_b, basket_count, support``."""
+    later = lambda item, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda other: F.struct(item.alias("item_a"), other.alias("item_b")))
+    pairs = basket_items.select(F.explode(F.flatten(F.transform("items", later))).alias("p")).groupBy("p.item_a", "p.item_b").agg(
+        F.count(F.lit(1)).alias("basket_count"))
+    threshold = exact_fraction(min_support)
+    return (pairs.where(F.col("basket_count").cast("decimal(38,0)") * F.lit(threshold.denominator) >= F.lit(threshold.numerator * n_baskets))
+            .withColumn("support", F.col("basket_count") / F.lit(float(n_baskets))))
 
 
-def mine_strong_rules(basket_items: DataFrame, min_support=0.01, min_confidence=0.5, min_lift=1.0,
-                      rule_confidence=0.1) -> DataFrame:
-    """Frequent itemsets, rules and the strong-rule filter over one set of baskets."""
-    n = basket_items.count()
-    itemsets = frequent_itemsets(basket_items, min_support, basket_count=n)
-    rules = association_rules(itemsets, n, min(exact_fraction(rule_confidence), exact_fraction(min_confidence)))
-    return strong_rules(rules, n, min_confidence, min_lift)
+def pair_rules(pairs: DataFrame, basket_items: DataFrame, n_baskets: int) -> DataFrame:
+    """The one-to-one rules of frequent pairs, in both directions, with their measures."""
+    counts = basket_items.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    directed = pairs.select("item_a", "item_b", "basket_count").union(pairs.select("item_b", "item_a", "basket_count"))
+    rules = (directed.toDF("a", "c", "n_ac").join(counts.toDF("a", "n_a"), "a").join(counts.toDF("c", "n_c"), "c")
+             .select(F.array("a").alias("antecedents"), F.array("c").alias("consequents"), "n_a", "n_c", "n_ac"))
+    return rule_measures(rules, n_baskets)
 
 
 def grouped_strong_rules(group_baskets: DataFrame, group_col: str, min_baskets: int = 200,

@@ -147,7 +147,8 @@ def customer_churn_risk(spark: SparkSession, folder: str, as_of=AS_OF, params: d
     return (alive.join(metrics.select("customer_id", "country", "recency", "monetary"), "customer_id")
             .join(rfm.rfm_scores(metrics).select("customer_id", "segment"), "customer_id")
             .select("customer_id", "segment", "country", "recency", "monetary", "p_alive",
-                    (1 - F.col("p_alive")).alias("churn_risk")))
+                    (1 - F.col("p_alive")).alias("churn_risk"))
+            .orderBy(F.desc("churn_risk"), "customer_id"))
 
 
 def rfm_segmentation(spark: SparkSession, folder: str, root: str | None = None, as_of=AS_OF,
@@ -227,6 +228,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_retention(warehouse(spark, folder).invoice_sales)
 
 
+def cohort_retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention per customer country, acquisition cohort and month index."""
+    return cohorts.cohort_retention_by_country(warehouse(spark, folder).invoice_sales)
+
+
 def retention_curve(spark: SparkSession, folder: str, horizon: int = 12) -> DataFrame:
     """Pooled retention for month indexes 1 to ``horizon`` and the change from the month before."""
     return cohorts.retention_curve(cohort_retention(spark, folder), horizon)

@@ -109,12 +109,16 @@ def top_rules(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def bought_together(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each product's best companions from one-to-one strong rules, for cross-selling."""
-    return basket.bought_together(_strong(spark, folder), k)
+    items = baskets(spark, folder).persist()
+    n = items.count()
+    rules = basket.pair_rules(basket.frequent_pairs(items, n, MIN_SUPPORT), items, n)
+    return basket.bought_together(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT), k)
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str, min_support=MIN_SUPPORT) -> DataFrame:
     """Item pairs bought together in at least ``min_support`` of baskets, with their counts."""
-    return basket.approx_frequent_pairs(frequent_itemsets(spark, folder, min_support))
+    items = baskets(spark, folder)
+    return basket.frequent_pairs(items, items.count(), min_support)
 
 
 def country_basket_rules(spark: SparkSession, folder: str, min_baskets: int = 200) -> DataFrame:
