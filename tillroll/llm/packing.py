@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import documents, number_within, save
-from tillroll.llm.tokens import WordTokens
+from tillroll.llm.tokens import word_tokens
+from tillroll.session import new_run_id
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -42,8 +43,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
+    job = new_run_id()
+
     def scan(batches):
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer, job)
         for batch in batches:
             rows, kept = [], []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.ids(batch.column("text"))):

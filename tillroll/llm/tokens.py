@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
 from tillroll.llm.shingles import text_slices, word_hashes
 
 # the word store starts afresh beyond so many words, so its memory is bounded
-STORED_WORDS = 1_000_000
+STORED_WORDS = 1_500_000
 
 
 class WordTokens:
@@ -73,3 +75,9 @@ class WordTokens:
                 text = data[i:j].tobytes()
                 # special tokens are matched with their case, before words are formed
                 yield np.array(self._encode([text.decode()])[0].ids, np.uint32) if b"<|" in text else ids[a:b]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(file: str, job: str) -> WordTokens:
+    """The word store of this worker for one job, which goes on from task to task."""
+    return WordTokens(file)
