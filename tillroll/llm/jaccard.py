@@ -110,14 +110,20 @@ def linked(pairs: DataFrame, docs: DataFrame, per_100: int = PER_100) -> DataFra
             .mapInArrow(compare, "a long, b long"))
 
 
-def within_reach(a: str, b: str, shared: str, per_100: int = PER_100) -> Column:
+def beyond(size: Column, per_100: int = PER_100) -> Column:
+    """How many shingles of a set of this size come after its leading ones."""
+    return F.ceil(size * per_100 / 100) - 1
+
+
+def within_reach(a: str, b: str, shared: Column | str, per_100: int = PER_100) -> Column:
     """Size-derived bound on two sets that have ``shared`` leading shingles in common.
 
     Up to where the leading shingles of one of them end, the overlap is known;
     beyond, that set has only so many left.
     """
-    left = lambda size: F.ceil(F.col(size) * per_100 / 100) - 1
-    return (F.col(shared) + F.greatest(left(a), left(b))) * (100 + per_100) >= per_100 * (F.col(a) + F.col(b))
+    a, b = F.col(a), F.col(b)
+    shared = F.col(shared) if isinstance(shared, str) else shared
+    return (shared + F.greatest(beyond(a, per_100), beyond(b, per_100))) * (100 + per_100) >= per_100 * (a + b)
 
 
 def comparable(a: Column, b: Column, per_100: int = PER_100) -> Column:
@@ -143,10 +149,12 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
 
     # one row per distinct set and leading shingle; only shingles in several sets matter
     entries = (named.join(classes.select(F.col("first").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-               .select(F.explode("prefix").alias("shingle"), F.struct(F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size")).alias("x")))
+               .select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("doc"), F.col("n_shingles").cast("int").alias("size")))
     together = Window.partitionBy("shingle")
-    shared = save(entries.withColumn("leader", F.min("x").over(together)).withColumn("n", F.count("*").over(together))
-                  .where("n > 1").drop("n"))
+    met = entries.withColumn("n", F.count("*").over(together)).where("n > 1")
+    # own: leading shingles that no other set leads with. The set with the fewest is nearest to the middle of its group and leads it
+    own = F.col("size") - beyond(F.col("size"), per_100) - F.count("*").over(Window.partitionBy("doc"))
+    shared = save(met.select("shingle", F.struct(own.alias("own"), "doc", "size").alias("x")).withColumn("leader", F.min("x").over(together)))
 
     led = (shared.where(F.col("x.doc") != F.col("leader.doc")).where(comparable(F.col("x.size"), F.col("leader.size"), per_100))
            .groupBy(F.col("x.doc").alias("b"), F.col("x.size").alias("size_b"), F.col("leader.doc").alias("a"), F.col("leader.size").alias("size_a"))
@@ -162,7 +170,10 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
                  .where(F.col("from") != F.col("to")).select("shingle", "x", "part"))
     left, right = mixed.select("shingle", F.col("x").alias("l"), F.col("part").alias("l_part")), mixed.select(
         "shingle", F.col("x").alias("r"), F.col("part").alias("r_part"))
+    # no pair shares more leading shingles than either of them shares with anyone
+    most = F.least(*(F.col(f"{x}.size") - beyond(F.col(f"{x}.size"), per_100) - F.col(f"{x}.own") for x in "lr"))
     pairs = (left.join(right, "shingle").where(F.col("l_part") < F.col("r_part")).where(comparable(F.col("l.size"), F.col("r.size"), per_100))
+             .where(within_reach("l.size", "r.size", most, per_100))
              .groupBy(F.col("l.doc").alias("a"), F.col("l.size").alias("size_a"), F.col("r.doc").alias("b"), F.col("r.size").alias("size_b"))
              .count().where(within_reach("size_a", "size_b", "count", per_100)).select("a", "b"))
     links = linked(save(pairs), docs, per_100).union(first_links)
