@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.schemas import INVOICE_LINES
@@ -43,6 +44,33 @@ def test_stream_merges_redeliveries_and_survives_restart(spark):
     assert [(r["customer_id"], r["lines"], r["invoices"], r["spend"]) for r in customers] == [(101, 3, 2, 13.5)]
 
 
+def test_split_deliveries_and_stopped_batches_count_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    # made-up delivery of four lines that arrives over two batches, one line in both
+    rows = [_row("a.xlsx", n, D1, "1", "1", "2.00", 3) for n in range(2, 6)]
+    newer = [_row("a.xlsx", 2, D2, "1", "7", "2.00", 3)]
+    commit = activity.Warehouse.commit
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    def lines_after(batch, batch_id):
+        batch = spark.createDataFrame(batch, INVOICE_LINES)
+        # a stop before the marker, the replay, and a replay after the marker
+        monkeypatch.setattr(activity.Warehouse, "commit", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            activity.apply_batch(spark, root, batch, batch_id)
+        monkeypatch.setattr(activity.Warehouse, "commit", commit)
+        activity.apply_batch(spark, root, batch, batch_id)
+        activity.apply_batch(spark, root, batch, batch_id)
+        return [(r["lines"], r["revenue"]) for r in activity.read_daily_revenue(spark, root).collect()]
+
+    assert lines_after(rows[:2], 0) == [(2, 4.0)]
+    assert lines_after(rows[1:], 1) == [(4, 8.0)]
+    # a newer delivery replaces the rows of both batches
+    assert lines_after(newer, 2) == [(1, 14.0)]
+
+
 def test_stream_over_landed_table_matches_reference_sql(spark, data_dir):
     import sys
     sys.path.insert(0, __import__("os").path.dirname(__file__))

@@ -5,21 +5,22 @@ Streaming; each micro-batch is merged with ``foreachBatch``:
 
 1. Within the batch, each file's newest delivery is kept, retry copies once.
 2. ``stream_files`` records, per source file, the delivery that is current and
-   the batch that landed it. A batch delivery replaces the current one only
-   when it is newer, so a late, older redelivery changes nothing.
-3. The rows of deliveries that become current are published as that batch's
-   line table ``stream_lines/b<batch>``; the rows they replace are read back
-   only from the batch tables that hold them.
+   the line tables that hold its rows. A newer delivery replaces the current
+   one, an older one changes nothing, and further rows of the current one are
+   added, each source row once: a delivery may arrive over several batches.
+3. The rows that become current are written as the batch's own version of
+   ``stream_lines``; the rows they replace are read back only from the
+   versions that hold them.
 4. Net contributions (+ new rows, − replaced rows) are merged into two
    invoice-grain tables in exact decimals: ``stream_day_invoices`` (day,
    invoice) and ``stream_customer_invoices`` (customer, invoice, invoice
    time). Daily revenue and customer activity are derived from these.
 
 A batch therefore costs its own rows, the rows it replaces and the
-invoice-grain tables, not a pass over every line ever landed. Every version
-written carries the batch id, and the customer table is committed last, so a
-batch replayed after a failure finds its work done and is skipped: restarts
-from the stream checkpoint are exactly-once.
+invoice-grain tables, not a pass over every line ever landed. All tables of a
+batch become current together, when the one marker of ``stream_state`` is
+written. A batch stopped before that is replayed from the previous state, and
+one stopped after it is skipped: restarts are exactly-once.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ from tillroll.operators import cleaning
 from tillroll.schemas import INVOICE_LINES
 from tillroll.sources.sinks import Warehouse
 
+STATE = "stream_state"
 FILES = "stream_files"
+LINES = "stream_lines"
 DAY_INVOICES = "stream_day_invoices"
 CUSTOMER_INVOICES = "stream_customer_invoices"
 DAILY = "streaming_daily_revenue"
@@ -79,10 +82,25 @@ def customer_activity(customer_invoices: DataFrame) -> DataFrame:
 
 
 def _batch_done(wh: Warehouse, batch_id: int) -> bool:
-    marker = wh.current_version(CUSTOMERS)
+    marker = wh.current_version(STATE)
     return marker is not None and marker["version"].endswith(f"-b{batch_id:012d}")
 
 
+def _current_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The stream's tables as the last complete batch left them, by name."""
+    if not wh.exists(STATE):
+        return {}
+    return {row["name"]: wh.read_staged(row.asDict()) for row in wh.read(STATE).collect()}
+
+
+def _lines_of(wh: Warehouse, held: DataFrame) -> DataFrame | None:
+    """Rows of the deliveries in ``held`` (source_file, version), read only from the versions that hold them."""
+    parts = [wh.read_staged({"name": LINES, "version": row["version"], "fmt": "parquet"})
+             .join(held.where(F.col("version") == row["version"]).select("source_file"), "source_file", "left_semi")
+             for row in held.select("version").distinct().collect()]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
                 wh: Warehouse | None = None) -> None:
     """Merge one micro-batch of landed rows into the stream's tables."""
@@ -90,49 +108,46 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     if _batch_done(wh, batch_id):
         return
     tag = f"b{batch_id:012d}"
+    tables = _current_tables(wh)
+    files = tables.get(FILES)
+    if files is None:
+        files = spark.createDataFrame([], "source_file string, loaded_at timestamp, version string")
     incoming = newest_in_batch(batch).persist()
+    offered = incoming.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    known = files.select("source_file", F.col("loaded_at").alias("_current")).distinct()
+    accepted = (offered.join(known, "source_file", "left")
+                .where(F.col("_current").isNull() | (F.col("loaded_at") >= F.col("_current")))
+                .select("source_file", "loaded_at", F.coalesce(F.col("loaded_at") == F.col("_current"), F.lit(False)).alias("continued"))
+                .persist())
     try:
-        offered = incoming.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-        current = wh.read(FILES) if wh.exists(FILES) else None
-        if current is None:
-            replacing = offered.withColumn("old_batch", F.lit(None).cast("long"))
-        else:
-            replacing = (offered.join(current.select("source_file", F.col("loaded_at").alias("_cur"),
-                                                     F.col("batch_id").alias("old_batch")), "source_file", "left")
-                         .where(F.col("_cur").isNull() | (F.col("loaded_at") > F.col("_cur"))).drop("_cur"))
-        replacing = replacing.persist()
-        old_batches = [r["old_batch"] for r in replacing.select("old_batch").distinct().collect()
-                       if r["old_batch"] is not None]
-        new_rows = line_contributions(incoming.join(replacing.select("source_file"), "source_file", "left_semi"))
-        lines = wh.stage(f"stream_lines/{tag}", new_rows, tag=tag, count=False)
-        added = wh.read_staged(lines).withColumn("sign", F.lit(1))
-        parts = [added]
-        for old in old_batches:
-            old_rows = (wh.read(f"stream_lines/b{old:012d}")
-                        .join(replacing.where(F.col("old_batch") == old).select("source_file"), "source_file", "left_semi"))
-            parts.append(old_rows.withColumn("sign", F.lit(-1)))
-        delta = reduce(DataFrame.unionByName, parts).select(
+        held = files.select("source_file", "version").join(accepted, "source_file")
+        replaced = _lines_of(wh, held.where("not continued"))
+        present = _lines_of(wh, held.where("continued"))
+        new_rows = line_contributions(incoming.join(accepted, "source_file", "left_semi"))
+        if present is not None:
+            new_rows = new_rows.join(present.select("source_file", "source_row"), ["source_file", "source_row"], "left_anti")
+        lines = wh.stage(LINES, new_rows, tag=tag, count=False)
+        signed = wh.read_staged(lines).withColumn("sign", F.lit(1))
+        if replaced is not None:
+            signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
+        delta = signed.select(
             "date_only", "invoice", "customer_id", "invoicedate",
             F.col("sign").cast("long").alias("lines"), (F.col("amount") * F.col("sign")).cast(AMOUNT).alias("amount"))
         day_keys, customer_keys = ["date_only", "invoice"], ["customer_id", "invoice", "invoicedate"]
-        days = wh.stage(DAY_INVOICES, _merge_net(wh.read(DAY_INVOICES) if wh.exists(DAY_INVOICES) else None,
-                                                 delta.select(*day_keys, "lines", "amount"), day_keys),
+        days = wh.stage(DAY_INVOICES, _merge_net(tables.get(DAY_INVOICES), delta.select(*day_keys, "lines", "amount"), day_keys),
                         tag=tag, count=False)
-        custs = wh.stage(CUSTOMER_INVOICES,
-                         _merge_net(wh.read(CUSTOMER_INVOICES) if wh.exists(CUSTOMER_INVOICES) else None,
-                                    delta.select(*customer_keys, "lines", "amount"), customer_keys),
+        custs = wh.stage(CUSTOMER_INVOICES, _merge_net(tables.get(CUSTOMER_INVOICES),
+                                                       delta.select(*customer_keys, "lines", "amount"), customer_keys),
                          tag=tag, count=False)
-        files_now = replacing.select("source_file", "loaded_at", F.lit(batch_id).cast("long").alias("batch_id"))
-        if current is not None:
-            files_now = current.join(replacing.select("source_file"), "source_file", "left_anti").unionByName(files_now)
-        files = wh.stage(FILES, files_now, tag=tag, count=False)
-        daily = wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag, count=False)
-        customers = wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag, count=False)
-        # the customer table is committed last: its marker records that the batch is complete
-        for version in (lines, days, custs, files, daily, customers):
-            wh.commit(version)
-        replacing.unpersist()
+        kept = files.join(accepted.where("not continued"), "source_file", "left_anti")
+        files_now = kept.unionByName(accepted.select("source_file", "loaded_at", F.lit(lines["version"]).alias("version")))
+        written = [days, custs, wh.stage(FILES, files_now, tag=tag, count=False),
+                   wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag, count=False),
+                   wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag, count=False)]
+        state = spark.createDataFrame([(t["name"], t["version"], t["fmt"]) for t in written], "name string, version string, fmt string")
+        wh.commit(wh.stage(STATE, state.coalesce(1), tag=tag, count=False))
     finally:
+        accepted.unpersist()
         incoming.unpersist()
 
 
@@ -151,12 +166,12 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
 
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).read(DAILY).select(
+    return _current_tables(Warehouse(spark, root))[DAILY].select(
         "date_only", F.col("revenue").cast("double").alias("revenue"), F.col("lines").cast("long").alias("lines"),
         F.col("invoices").cast("long").alias("invoices"))
 
 
 def read_customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).read(CUSTOMERS).select(
+    return _current_tables(Warehouse(spark, root))[CUSTOMERS].select(
         "customer_id", "first_purchase_at", "last_purchase_at", F.col("lines").cast("long").alias("lines"),
         F.col("invoices").cast("long").alias("invoices"), F.col("spend").cast("double").alias("spend"))
