@@ -1,28 +1,33 @@
-"""Workbook decoding: shared strings, skipped cells, serial dates and original header names."""
+"""Workbook decoding: texts, numbers and dates of several programs, and workbooks that cannot be used."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import tempfile
 import zipfile
 
+import pytest
+
 from tillroll.sources import workbooks
 
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
-def _workbook(strings: list[str], rows: str) -> bytes:
+def _workbook(strings: list[str], rows: str, settings: str = "") -> bytes:
     """A minimal .xlsx as spreadsheet programs save it: shared strings and a sheet in a subfolder."""
     shared = "".join(f"<si><t>{s}</t></si>" for s in strings)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml",
                    f'<workbook xmlns="{SHEET_NS}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/'
-                   'relationships"><sheets><sheet name="Data" sheetId="1" r:id="rId7"/></sheets></workbook>')
+                   'relationships">' + settings + '<sheets><sheet name="Data" sheetId="1" r:id="rId7"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId7" Type="worksheet" Target="worksheets/sheet3.xml"/></Relationships>')
+                   '<Relationship Id="rId7" Type="worksheet" Target="worksheets/sheet3.xml"/>'
+                   '<Relationship Id="rId8" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/sharedStrings" '
+                   'Target="sharedStrings.xml"/></Relationships>')
         z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{SHEET_NS}">{shared}</sst>')
         z.writestr("xl/worksheets/sheet3.xml", f'<worksheet xmlns="{SHEET_NS}"><sheetData>{rows}</sheetData></worksheet>')
     return buf.getvalue()
@@ -41,10 +46,6 @@ def test_decode_shared_strings_skipped_cells_and_dates(spark):
             '<c r="D3"><v>-1</v></c><c r="E3"><v>40513.75</v></c><c r="F3"><v>27.5</v></c>'
             '<c r="H3" t="s"><v>11</v></c>')
     content = _workbook(strings, f'<row r="1">{header}</row><row r="2">{row2}</row><row r="3">{row3}</row>')
-    rows = workbooks.decode_workbook(content)
-    assert [n for n, _ in rows] == [1, 2, 3]
-    assert rows[2][1][6] is None
-
     folder = tempfile.mkdtemp(prefix="run-xlsx-", dir="/tmp")
     with open(os.path.join(folder, "sales_2010w48_b000.xlsx"), "wb") as handle:
         handle.write(content)
@@ -54,7 +55,51 @@ def test_decode_shared_strings_skipped_cells_and_dates(spark):
     assert (first["source_file"], first["invoice"], first["stockcode"], first["quantity"], first["price"],
             first["customer_id"], first["country"]) == (
         "sales_2010w48_b000.xlsx", "536365", "85123A", "6", "2.55", "17850", "United Kingdom")
-    assert first["invoicedate"] == "2010-12-01 12:00:00"
+    assert first["invoicedate"] == dt.datetime(2010, 12, 1, 12)
     assert got[3]["customer_id"] is None and got[3]["invoice"] == "C536379"
     assert workbooks.normalize_header("Customer ID") == "customer_id"
     assert workbooks.normalize_header("Invoice Date") == "invoicedate"
+
+
+HEADER = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in (
+    "PRICE", "Invoice Date", "Invoice", "StockCode", "Description", "Quantity", "Customer ID", "Country"))
+
+
+def test_numbers_dates_errors_and_runs_of_text():
+    # made-up lines for the test: cells without references, rich text, an error value, an exponent
+    line = ('<c><v>5e-05</v></c><c><v>40513.3569444444</v></c><c><v>536365.0</v></c><c t="str"><v>85123A</v></c>'
+            '<c t="inlineStr"><is><r><t> RED </t></r><r><t>&amp; BLUE</t></r><rPh><t>x</t></rPh></is></c><c t="e"><v>#N/A</v></c>')
+    rows = f'<row>{HEADER}</row><row r="4">{line}</row><row r="5"><c r="J5"><v>1</v></c></row>'
+    assert list(workbooks.workbook_lines(_workbook([], rows))) == [
+        (4, "536365", "85123A", " RED & BLUE", None, dt.datetime(2010, 12, 1, 8, 34), "0.00005", None, None)]
+    from_1904 = _workbook([], rows, '<workbookPr date1904="1"/>')
+    assert next(workbooks.workbook_lines(from_1904))[5] == dt.datetime(2014, 12, 2, 8, 34)
+    assert [workbooks.number_text(v) for v in (2.8500000000000001, 1e22, 12.0, -0.5)] == ["2.85", "1" + "0" * 22, "12", "-0.5"]
+
+
+def test_unusable_workbooks_are_set_aside(spark, warehouse_root):
+    from tillroll.plans import lines
+    from tillroll.sources.sinks import Warehouse
+
+    # made-up deliveries for the test: one sound and delivered twice, the others damaged on purpose
+    body = '<row r="2"><c><v>1.5</v></c></row>'
+    good = _workbook([], f'<row r="1">{HEADER}</row>{body}')
+    broken_xml = _workbook([], f'<row r="1">{HEADER}</row>{body}<row')
+    no_price = _workbook([], f'<row r="1">{HEADER.replace("PRICE", "Amount")}</row>{body}')
+    day = dt.datetime(2011, 5, 2, 7)
+    files = [("good", day, good), ("good", day, good), ("good", day + dt.timedelta(7), good), ("cut", day, good[:200]),
+             ("broken", day, broken_xml), ("no_price", day, no_price), ("null", day, None), ("empty", day, b"")]
+    folder = tempfile.mkdtemp(prefix="run-xlsx-", dir="/tmp")
+    (spark.createDataFrame(files, "source_file string, loaded_at timestamp_ntz, content binary")
+     .write.parquet(f"{folder}/workbook_files.parquet"))
+    landed = lines.land_workbooks(spark, folder, warehouse_root).collect()
+    assert sorted((r["source_file"], r["loaded_at"], r["source_row"], r["price"]) for r in landed) == [
+        ("good", day, 2, "1.5"), ("good", day + dt.timedelta(7), 2, "1.5")]
+    rejected = {r["source_file"]: r["problem"] for r in Warehouse(spark, warehouse_root).read("rejected_workbooks").collect()}
+    assert set(rejected) == {"cut", "broken", "no_price", "null", "empty"}
+    assert rejected["no_price"] == "missing columns: price"
+
+
+def test_damaged_content_raises():
+    with pytest.raises(workbooks.UnusableWorkbook):
+        next(workbooks.workbook_lines(b"PK made up for the test"))

@@ -20,13 +20,6 @@ def source_order_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in SOURCE_ORDER])
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename workbook headers (``Customer ID``, ``Invoice Date``) to landed names."""
-    from tillroll.sources.workbooks import normalize_header
-
-    return df.toDF(*[normalize_header(c) for c in df.columns])
-
-
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Keep each file's latest delivery, with exact landing-retry copies counted once.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, landing, star
 from tillroll.plans.inputs import landed_lines, typed_lines
 from tillroll.schemas import CLEAN_LINES
-from tillroll.sources import tables
+from tillroll.sources import tables, workbooks
 from tillroll.sources.sinks import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,23 @@ def ingest_invoice_lines(spark: SparkSession, folder: str, root: str | None = No
     return landed
 
 
+def land_workbooks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Lines of all delivered workbooks in the layout of ``invoice_lines``, published as ``workbook_lines``.
+
+    Workbooks that cannot be used are listed with the reason in the published
+    table ``rejected_workbooks``; the others land all the same.
+    """
+    wh = Warehouse(spark, root)
+    # read twice (lines and rejected workbooks), decoded once
+    decoded = workbooks.decode_workbooks(tables.read_table(spark, folder, "workbook_files")).persist(StorageLevel.DISK_ONLY)
+    try:
+        wh.publish("rejected_workbooks", decoded.where("problem is not null").select("source_file", "loaded_at", "problem"))
+        wh.publish("workbook_lines", decoded.where("problem is null").drop("problem"))
+    finally:
+        decoded.unpersist()
+    return wh.read("workbook_lines")
+
+
 def clean_invoice_lines(spark: SparkSession, folder: str, root: str | None = None,
                         export_csv: bool = True) -> DataFrame:
     """Clean the landed lines, publish them, export them as a CSV folder and log counts before and after.
