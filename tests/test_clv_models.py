@@ -122,3 +122,21 @@ def test_probability_alive_matches_formula(spark):
             log_odds = math.log(a / (b + x - 1)) + (r + x) * (math.log(alpha + big_t) - math.log(alpha + t_x))
             expected = 0.0 if log_odds > 700 else 1 / (1 + math.exp(log_odds))
         assert got[cid] == pytest.approx(expected, rel=1e-12, abs=1e-300)
+
+
+def test_expected_purchases_far_ahead_match_closed_form_and_series():
+    # for a = 2 and b = 1 the mean over the dropout chance has a closed form
+    for ahead in (10.0, 1e3, 3e5, 1e9):
+        k, shape = ahead / 10.0, 1.5
+        exact = 2 * (1 - (1 - (1 + k) ** (1 - shape)) / (k * (shape - 1)))
+        got = special.bgnbd_expected([0.0], [0.0], [5.0], [ahead], r=shape, alpha=5.0, a=2.0, b=1.0)[0]
+        assert abs(got / exact - 1) < 1e-9
+    x = np.array([0.0, 1.0, 7.0, 300.0, 4000.0])
+    for a, b, r in ((0.8, 12.0, 2.0), (0.793, 2.426, 0.243), (0.05, 0.3, 0.5), (30.0, 40.0, 3.0)):
+        shape, k = r + x, np.full(5, 1.5)
+        c, z = a + b + x - 1, k / (1 + k)
+        keep = c > 0
+        series = c / (a - 1) * -np.expm1(shape * np.log1p(-z) + special.log_hyp2f1(shape[keep], (b + x)[keep], c[keep], z[keep])) if keep.all() else None
+        direct = special.expected_by_dropout(shape, b + x, k, a)
+        assert series is None or np.allclose(direct, series, rtol=1e-8)
+        assert (direct > 0).all()

@@ -25,7 +25,7 @@ def digamma(x: float) -> float:
 
 
 def log_hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
-               tol: float = 1e-16, max_terms: int = 500_000) -> np.ndarray:
+               tol: float = 1e-16) -> np.ndarray:
     """ln ₂F₁(a, b; c; z) for a, b, c > 0 and 0 ≤ z < 1, element-wise.
 
     Every series term is positive, so terms are accumulated in log space: the
@@ -41,7 +41,7 @@ def log_hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
     active = np.nonzero(z > 0)[0]
     log_z = np.log(np.where(z > 0, z, 1.0))
     j = 0
-    while active.size and j < max_terms:
+    while active.size:
         aa, bb, cc = a[active], b[active], c[active]
         log_ratio = np.log((aa + j) * (bb + j) / ((cc + j) * (j + 1.0))) + log_z[active]
         log_u[active] += log_ratio
@@ -51,26 +51,31 @@ def log_hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
         tail_ok = (ratio < 1.0) & (log_u[active] + np.log(capped) - np.log1p(-capped) - log_s[active] < math.log(tol))
         active = active[~tail_ok]
         j += 1
-    if active.size:
-        log_s[active] = np.nan
     return log_s
 
 
-def hyp2f1_small_c(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
-                   tol: float = 1e-16, max_terms: int = 500_000) -> np.ndarray:
-    """₂F₁ by plain summation, for the rare rows whose c is not positive (moderate terms)."""
-    a, b, c, z = (np.asarray(v, dtype=float) for v in (a, b, c, z))
-    u = np.ones_like(a)
-    s = np.ones_like(a)
-    active = np.nonzero(z > 0)[0]
-    j = 0
-    while active.size and j < max_terms:
-        u[active] *= (a[active] + j) * (b[active] + j) / ((c[active] + j) * (j + 1.0)) * z[active]
-        s[active] += u[active]
-        done = np.abs(u[active]) < tol * np.maximum(np.abs(s[active]), 1e-300) * (1 - z[active])
-        active = active[~done]
-        j += 1
-    return s
+def expected_by_dropout(shape: np.ndarray, b: np.ndarray, odds_of_time: np.ndarray, a: float) -> np.ndarray:
+    """Mean of (1 − (1 + k·p)^−s)/p over a dropout chance p ~ Beta(a, b), element-wise in s, b and k.
+
+    These are the purchases expected of a customer known to be active. In
+    u = ln(p/(1−p)) the integrand is smooth and falls off exponentially on
+    both sides, so equally spaced points give nearly all digits.
+    """
+    result = np.empty(len(shape))
+    step = min(0.125, 0.5 / math.sqrt(1.0 + a))
+    low = -40.0 / a - np.log1p(b.max(initial=0.0)) - np.log1p((shape * odds_of_time).max(initial=0.0))
+    u = np.arange(low, 40.0 / b.min(initial=40.0) + 5.0, step)
+    log_p, log_rest = -np.logaddexp(0.0, -u), -np.logaddexp(0.0, u)
+    p = np.exp(log_p)
+    rows = max(1, 1_000_000 // len(u))
+    for start in range(0, len(shape), rows):
+        s, k, other = (v[start:start + rows, None] for v in (shape, odds_of_time, b))
+        log_w = a * log_p + other * log_rest
+        weight = np.exp(log_w - log_w.max(axis=1, keepdims=True))
+        # below 1e-300 the quotient equals its limit
+        value = np.where(p > 1e-300, -np.expm1(-s * np.log1p(k * p)) / np.maximum(p, 1e-300), s * k)
+        result[start:start + rows] = (weight * value).sum(axis=1) / weight.sum(axis=1)
+    return result
 
 
 def bgnbd_expected(x, t_x, big_t, t, r: float, alpha: float, a: float, b: float) -> np.ndarray:
@@ -78,26 +83,22 @@ def bgnbd_expected(x, t_x, big_t, t, r: float, alpha: float, a: float, b: float)
 
     Y(t) = (a+b+x−1)/(a−1) · [1 − (1−z)^(r+x) ₂F₁(r+x, b+x; a+b+x−1; z)]
            / [1 + δ(x>0)·a/(b+x−1)·((α+T)/(α+t_x))^(r+x)],   z = t/(α+T+t).
+
+    The series is slow for z near 1 and loses digits for a near 1; the
+    numerator is then integrated over the dropout chance instead.
     """
     x, t_x, big_t, t = (np.asarray(v, dtype=float) for v in (x, t_x, big_t, t))
-    if a == 1.0:
-        return np.full(x.shape, np.nan)
     shape = r + x
     c = a + b + x - 1.0
     z = t / (alpha + big_t + t)
-    log_g = np.full(x.shape, np.nan)
-    pos = c > 0
-    if pos.any():
-        log_f = log_hyp2f1(shape[pos], (b + x)[pos], c[pos], z[pos])
-        log_g[pos] = shape[pos] * np.log1p(-z[pos]) + log_f
-    if (~pos).any():
-        f = hyp2f1_small_c(shape[~pos], (b + x)[~pos], c[~pos], z[~pos])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            log_g[~pos] = shape[~pos] * np.log1p(-z[~pos]) + np.log(f)
-    one_minus_g = -np.expm1(log_g)
+    series = (c > 0) & (z <= 0.9) & (abs(a - 1.0) > 1e-3)
+    active = np.empty(x.shape)
+    log_f = log_hyp2f1(shape[series], (b + x)[series], c[series], z[series])
+    active[series] = c[series] / (a - 1.0) * -np.expm1(shape[series] * np.log1p(-z[series]) + log_f)
+    active[~series] = expected_by_dropout(shape[~series], (b + x)[~series], (t / (alpha + big_t))[~series], a)
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
         odds = np.where(x > 0, a / (b + x - 1.0) * np.exp(shape * (np.log(alpha + big_t) - np.log(alpha + t_x))), 0.0)
-        return c / (a - 1.0) * one_minus_g / (1.0 + odds)
+        return active / (1.0 + odds)
 
 
 def gamma_gamma_expected(x, m, p: float, q: float, gamma: float) -> np.ndarray:

@@ -2,9 +2,10 @@
 
 A published table is a set of immutable versions under ``<root>/<name>/``.
 Each write goes to a fresh version folder; only after Spark has committed it
-is a marker row appended to ``<root>/<name>/_published``. Readers take the
-newest marker, so at every moment a table is either its previous complete
-version or its new complete version. A job that stops mid-write leaves an
+is a marker row appended to ``<root>/_published``. Readers take the newest
+marker, so at every moment a table is either its previous complete version or
+its new complete version. Tables that belong together share one marker file
+and switch in the same moment. A job that stops mid-write leaves an
 unmarked folder that no reader ever sees, and re-running the job simply
 writes a new version. Nothing is deleted.
 
@@ -23,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tillroll.session import new_run_id, warehouse_root
 
 MARKERS = "_published"
+MARKER_SCHEMA = "name string, version string, published_at string, fmt string, rows long"
 
 
 class Warehouse:
@@ -37,20 +39,14 @@ class Warehouse:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _markers(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version string, published_at timestamp, fmt string, rows long").json(
-                f"{self._table_dir(name)}/{MARKERS}")
-        except AnalysisException:
-            return None
-
     def current_version(self, name: str) -> dict | None:
         if name in self._known:
             return self._known[name]
-        markers = self._markers(name)
-        if markers is None:
+        try:
+            markers = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/{MARKERS}")
+        except AnalysisException:
             return None
-        rows = markers.orderBy(F.desc("version")).limit(1).collect()
+        rows = markers.where(F.col("name") == name).orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
         return rows[0].asDict() if rows else None
 
     def exists(self, name: str) -> bool:
@@ -78,15 +74,14 @@ class Warehouse:
     def read_staged(self, staged: dict, schema=None) -> DataFrame:
         return self._load(f"{self._table_dir(staged['name'])}/{staged['version']}", staged["fmt"], schema)
 
-    def commit(self, staged: dict) -> dict:
-        """Make a staged version current by appending its marker."""
-        marker = {"version": staged["version"],
-                  "published_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                  "fmt": staged["fmt"], "rows": staged["rows"]}
-        (self.spark.createDataFrame([marker], "version string, published_at timestamp, fmt string, rows long")
-         .coalesce(1).write.mode("append").json(f"{self._table_dir(staged['name'])}/{MARKERS}"))
-        self._known[staged["name"]] = marker
-        return marker
+    def commit(self, *staged: dict) -> dict:
+        """Make staged versions current, all in the same moment; returns the first one's marker."""
+        now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+        markers = [{"name": t["name"], "version": t["version"], "published_at": now, "fmt": t["fmt"], "rows": t["rows"]}
+                   for t in staged]
+        self.spark.createDataFrame(markers, MARKER_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/{MARKERS}")
+        self._known.update((m["name"], m) for m in markers)
+        return markers[0]
 
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet", rows: int | None = None) -> dict:
         """Write ``df`` as a new version of ``name`` and make it current; returns the marker."""
