@@ -8,7 +8,7 @@ only what was under way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import exact, jaccard, mixing, packing, quality
@@ -20,16 +20,32 @@ def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.keep_good(docs, documents(spark, folder, "labels"))
 
 
+def keep_one(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """``rows`` less all but the ``best`` row of every group; ``groups`` has ``_row, _group``.
+
+    Rows go by their own key ``_row``, as a ``doc_id`` may be missing, repeated
+    or stand for several texts. ``best`` aggregates structs that hold ``_row``.
+    """
+    members = save(groups.join(rows.select("_row", "doc_id"), "_row"))
+    kept = members.groupBy("_group").agg(best.alias("best")).select("best._row")
+    dropped = save(members.join(kept, "_row", "left_anti").select("_row"))
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of equal texts: the one with the largest id."""
-    dropped = exact.exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(save(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of equal texts: one with the largest id."""
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = exact.exact_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("group_size > 1")
+    return keep_one(rows, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("_group")),
+                    F.max(F.struct("doc_id", "_row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near copies: the one with the smallest id."""
-    dropped = jaccard.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(save(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near copies: one with the smallest id."""
+    rows = save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = jaccard.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return keep_one(rows, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group")),
+                    F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

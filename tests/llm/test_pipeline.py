@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from tillroll.llm.tables import save
 
@@ -20,3 +22,15 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
     assert len((raw - good) & junk) > 0.9 * len(junk) and len(raw - good) < 0.3 * len(raw)
     assert raw > good > distinct > apart
     assert apart == mixed == packed
+
+
+def test_copies_are_dropped_by_row_and_not_by_id(spark):
+    # made-up texts: a row delivered twice, ids that stand for two texts, and rows without id
+    words = [" ".join(f"{topic}{n}" for n in range(40)) for topic in "abcde"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[1]), (2, words[2]), (3, words[1]), (None, words[3]), (None, words[3]),
+            (None, words[4]), (4, words[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = corpus_pipeline.drop_copies(spark, docs, "")
+    assert Counter(map(tuple, distinct.collect())) == Counter([(1, words[0]), (2, words[2]), (3, words[1]), (None, words[3]), (4, words[4])])
+    apart = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter(map(tuple, apart.collect())) == Counter([(1, words[0]), (2, words[1]), (2, words[2]), (None, words[3]), (4, words[4])])
