@@ -4,8 +4,9 @@ Which domain a document belongs to is a matter of degree: a table of counts
 from labelled documents turns the letter groups of a text into a posterior over
 the domains. Every document then gets a rate, the number of times it should
 appear, such that the expected tokens of each domain meet its target. Rates are
-fitted by projected gradient least squares; each step is one aggregation over
-all documents and moves only one number per domain.
+never below one, so no document is lost, and otherwise as close to one as the
+targets allow. They are fitted by projected least squares; each step is one
+aggregation over all documents and moves only one number per domain.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 # letter groups whose frequency tells European languages apart
 LETTERS = ("th", "wh", "ch", "ei", "ou", "que", "é", "è", "ü", "ä", "ó", "ñ")
 LEVELS = 12
-# weight of staying near an even rate, which makes the fit unique
-EVEN = 0.01
-STEPS = 25
+# weight of staying near a rate of one, which makes the fit unique
+EVEN = 1e-6
+STEPS = 50
 
 
 def token_count(text: str = "text") -> Column:
@@ -65,40 +67,61 @@ def posteriors(levels: Column, table: tuple[list[float], list[list[float]]]) ->
 
 
 def _times(posterior: Column, weights: list[float]) -> Column:
-    return reduce(Column.__add__, [posterior[k] * w for k, w in enumerate(weights)])
+    return reduce(Column.__add__, [posterior[k] * float(w) for k, w in enumerate(weights)])
 
 
-def fit_rates(mass: DataFrame, targets: list[float], steps: int = STEPS) -> list[list[float]]:
-    """Gradients by domain, one list per step; ``rate`` replays them. ``mass`` has ``tokens`` and ``posterior``.
+def fit_rates(mass: DataFrame, targets: list[float], steps: int = STEPS) -> list[float]:
+    """One pull per domain, from which ``rate`` follows. ``mass`` has ``tokens`` and ``posterior``.
 
-    The least total is aimed at for which no domain has to shrink, so documents
-    are repeated rather than lost. A domain without any tokens is left out.
+    Minimises the squared distance of all rates from one, weighted by tokens,
+    where every rate is at least one and the shares of the tokens are the
+    targets. The total is free: it grows until the shares are met. Targets that
+    no repetition can reach are approached. A domain without any tokens is left
+    out. The pulls are the multipliers of the shares, found by Newton's method.
     """
-    def tokens_by_domain(rate: Column) -> list[float]:
-        sums = mass.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k] * rate) for k in range(len(targets))]).first()
-        return [float(s or 0) for s in sums]
-
-    have = tokens_by_domain(F.lit(1.0))
-    whole = sum(have)
-    present = [h > 1e-6 * whole for h in have]
-    if not whole:
-        return []
-    # one part in a hundred more, so that rounding a rate never drops a document
-    total = 1.01 * max(h / t for h, t, p in zip(have, targets, present) if p and t > 0)
-    gradients: list[list[float]] = []
+    n = len(targets)
+    have = np.array([float(s or 0) for s in mass.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k]) for k in range(n)]).first()])
+    whole = have.sum()
+    aimed = (have > 1e-6 * whole) & (np.array(targets) > 0)
+    if not aimed.any():
+        return [0.0] * n
+    shares = np.where(aimed, targets, 0) / np.sum(targets, where=aimed)
+    # a document's tokens by domain, less what the shares give each domain of them
+    excess = np.diag(aimed.astype(float)) - np.outer(shares, aimed)
+
+    def measure(multipliers: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value, slope and curvature of what the multipliers minimise."""
+        posterior, more = F.col("posterior"), F.col("rate") - 1
+        pairs = [(k, m) for k in range(n) for m in range(k, n)]
+        repeated = F.when(F.col("rate") > 1, F.col("tokens")).otherwise(0)
+        row = mass.withColumn("rate", rate(posterior, list(multipliers @ excess))).agg(
+            F.sum(F.col("tokens") * more * more), *[F.sum(F.col("tokens") * more * posterior[k]) for k in range(n)],
+            *[F.sum(repeated * posterior[k] * posterior[m]) for k, m in pairs]).first()
+        sums, products = np.array(row, float) / whole, np.zeros((n, n))
+        for (k, m), value in zip(pairs, sums[n + 1:]):
+            products[k, m] = products[m, k] = value
+        return (sums[0] / 2 + multipliers @ excess @ have / whole + EVEN / 2 * multipliers @ multipliers,
+                excess @ (have / whole + sums[1:n + 1]) + EVEN * multipliers,
+                excess @ products @ excess.T + EVEN * np.eye(n))
+
+    at = -excess @ have / whole
+    value, slope, curvature = measure(at)
+    step = np.linalg.solve(curvature, -slope)
     for _ in range(steps):
-        now = tokens_by_domain(rate(F.col("posterior"), gradients)) if gradients else have
-        # errors relative to what a domain has, so that small ones converge as fast
-        gradients.append([(n - t * total) / h if p else 0.0 for n, t, h, p in zip(now, targets, have, present)])
-        if len(gradients) > 1 and max(abs(a - b) for a, b in zip(*gradients[-2:])) < 1e-4:
+        if np.abs(slope).max() < 1e-7:
             break
-    return gradients
+        now = measure(at + step)
+        if now[0] <= value + 1e-4 * slope @ step:
+            at, (value, slope, curvature) = at + step, now
+            step = np.linalg.solve(curvature, -slope)
+        else:
+            step = step / 4
+    return [float(w) for w in at @ excess]
 
 
-def rate(posterior: Column, gradients: list[list[float]]) -> Column:
-    """A document's rate after all steps: never negative."""
-    step = 1 / (1 + EVEN)
-    return reduce(lambda r, g: F.greatest(F.lit(0.0), r * (1 - step * EVEN) + step * EVEN - _times(posterior, g) * step), gradients, F.lit(1.0))
+def rate(posterior: Column, pulls: list[float]) -> Column:
+    """How often a document should appear: once at least."""
+    return F.greatest(F.lit(1.0), _times(posterior, pulls) + 1) if pulls else F.lit(1.0)
 
 
 def copies(rate: Column, key: str = "doc_id") -> Column:
@@ -107,7 +130,7 @@ def copies(rate: Column, key: str = "doc_id") -> Column:
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def _fit(docs: DataFrame, targets: dict[str, float], domain: str) -> tuple[DataFrame, tuple, list[list[float]]]:
+def _fit(docs: DataFrame, targets: dict[str, float], domain: str) -> tuple[DataFrame, tuple, list[float]]:
     levels = save(docs.select("doc_id", F.col(domain).alias("domain"), token_count().alias("tokens"), letter_levels().alias("levels")))
     table = posterior_table(levels, list(targets))
     mass = save(levels.select("doc_id", "tokens", posteriors(F.col("levels"), table).alias("posterior")))
@@ -123,8 +146,8 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] = TARGETS, domain: s
     their text. A null text is empty and has no tokens. Repeated rows get equal
     rates. An empty table gives no rows. Other columns of ``docs`` are ignored.
     """
-    mass, _, gradients = _fit(docs, targets, domain)
-    fitted = rate(F.col("posterior"), gradients)
+    mass, _, pulls = _fit(docs, targets, domain)
+    fitted = rate(F.col("posterior"), pulls)
     names = F.array(*[F.lit(d) for d in targets])
     return mass.withColumn("rate", fitted).select(
         "doc_id", "tokens", F.map_from_arrays(names, "posterior").alias("posterior"), "rate", copies(F.col("rate")).alias("copies"))
@@ -132,8 +155,8 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] = TARGETS, domain: s
 
 def mix(docs: DataFrame, targets: dict[str, float] = TARGETS, domain: str = "lang") -> DataFrame:
     """``docs`` with every row as often as its rate says, columns unchanged."""
-    _, table, gradients = _fit(docs, targets, domain)
-    times = copies(rate(F.col("_posterior"), gradients))
+    _, table, pulls = _fit(docs, targets, domain)
+    times = copies(rate(F.col("_posterior"), pulls))
     return (docs.withColumn("_levels", letter_levels()).withColumn("_posterior", posteriors(F.col("_levels"), table))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns))
 
