@@ -21,9 +21,9 @@ from tillroll.llm.tables import documents, save
 
 THRESHOLD = 0.3
 # rows of each kind that training sees at most
-SAMPLE = 20_000
+SAMPLE = 30_000
 HIDDEN = 16
-STEPS = 300
+STEPS = 600
 
 # byte classes whose shares describe a text: lower and upper case, digits, other
 # characters of several bytes, white space, sentence marks, and symbols by kind
