@@ -11,6 +11,7 @@ Both tests are bounds and not guesses, so no link is lost.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,28 +104,14 @@ def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             return root
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """One row per vector: ``vec_id, n_links, component_id, kept``.
-
-    Vectors of one label link when their cosine is ``least_cosine`` or more.
-    Null and zero vectors, those with null or non-finite parts, those of
-    another length than most, and rows without label or ``vec_id`` link with
-    nothing. ``kept`` is true for the smallest id of each component. Rows that
-    repeat a ``vec_id`` are vectors of their own when links are counted. Other
-    columns of ``vectors`` are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
-    usable = rows.where("vec_id is not null and label is not null").where(sound)
-    common = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width, reach = common["width"], float(np.sqrt(2 - 2 * least_cosine))
+def _linked(usable: DataFrame, width: int, count: int, least_cosine: float) -> DataFrame:
+    """``label, embedding, n_links, component_id`` of the distinct ones among ``count`` vectors of one length."""
+    reach = float(np.sqrt(2 - 2 * least_cosine))
     # equal vectors are filed once, with their number
-    distinct = save(usable.where(F.size("embedding") == width).groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    distinct = save(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
     sample = distinct.orderBy(F.xxhash64("first"), "first").limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
-    index = Index.fit(_unit(sample, width), int(np.clip(common["count"] // SIDE, 1, MOST_LISTS)))
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    index = Index.fit(_unit(sample, width), int(np.clip(count // SIDE, 1, MOST_LISTS)))
+    shared = usable.sparkSession.sparkContext.broadcast(index)
 
     def file(batches):
         for batch in batches:
@@ -172,9 +159,27 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     met = save(squares.select("label", "list", "i", "j", "first", "copies", "embedding", "query").groupBy("label", "list", "i", "j")
                .applyInArrow(compare, "vec long, hits long, root long"))
     joined = components(met.select(F.col("vec").alias("a"), F.col("root").alias("b")))
-    classes = save(distinct.join(met.groupBy(F.col("vec").alias("first")).agg(F.sum("hits").alias("hits")), "first", "left")
+    return save(distinct.join(met.groupBy(F.col("vec").alias("first")).agg(F.sum("hits").alias("hits")), "first", "left")
                    .join(joined.withColumnRenamed("node", "first"), "first", "left")
                    .select("label", "embedding", (F.coalesce("hits", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")))
+
+
+def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """One row per vector: ``vec_id, n_links, component_id, kept``.
+
+    Vectors of one label and length link when their cosine is ``least_cosine``
+    or more. Null and zero vectors, those with null or non-finite parts, and
+    rows without label or ``vec_id`` link with nothing. ``kept`` is true for the smallest id of each component. Rows that
+    repeat a ``vec_id`` are vectors of their own when links are counted. Other
+    columns of ``vectors`` are ignored.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
+    sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
+    usable = rows.where("vec_id is not null and label is not null").where(sound)
+    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
+    if not widths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    classes = reduce(DataFrame.union, [_linked(usable.where(F.size("embedding") == w["width"]), w["width"], w["count"], least_cosine) for w in widths])
     # a vector without id has no part in the count of copies either
     known = rows.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
     return known.join(classes, ["label", "embedding"], "left").select(
