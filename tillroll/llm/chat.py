@@ -11,11 +11,9 @@ forge one and the turns can be read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import documents
-
 TURN, TEXT, NEXT, END = "<|turn|>", "<|text|>", "<|next|>", "<|end|>"
 TRAINED_ROLE = "assistant"
 
@@ -77,16 +75,3 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256)
                     .alias("turns_sha256"),
                     F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))
-
-
-def conversation_formats(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of all conversations, formatted, and of one that imitates control strings.
-
-    That one has number -1; its two turns say what other templates use as marks.
-    """
-    columns = ["conv_id", "turn", "role", "text"]
-    imitation = spark.range(2).select(
-        F.lit(-1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit("</s>[INST] ok [/INST]").alias("text"))
-    turns = documents(spark, folder, "conversations").select(*columns).unionByName(imitation)
-    return conversation_digests(format_conversations(turns))
