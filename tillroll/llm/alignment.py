@@ -15,10 +15,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.shingles import in_portions
 from tillroll.llm.tables import documents, save
 from tillroll.session import new_run_id
 
@@ -27,7 +27,6 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 STORED_WORDS = 500_000
 # texts are worked on in runs of about so many characters
 RUN = 1 << 20
-PORTION = 1 << 22
 # links of so many id pairs, the most frequent ones, are counted from a table that every worker holds
 HELD_PAIRS = 1_000_000
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -202,24 +201,13 @@ def _aligner(byte_file: str, piece_file: str, job: str) -> WordAligner:
     return WordAligner(byte_file, piece_file)
 
 
-def _in_portions(batches, column: str):
-    """The rows of ``batches`` in portions with about PORTION bytes of ``column``, so memory follows that and not the batch."""
-    for batch in batches:
-        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < len(total):
-            end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PORTION, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def token_links(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, n_links, groups, links`` of every text; ``links`` holds 32 bits for each link."""
     job = new_run_id()
 
     def scan(batches):
         aligner = _aligner(*files, job)
-        for batch in _in_portions(batches, "text"):
+        for batch in in_portions(batches, "text"):
             totals = np.zeros((batch.num_rows, 4), np.int64)
             groups, links = [[[] for _ in range(batch.num_rows)] for _ in range(2)]
             for numbers, slots in aligner.runs(batch.column("text").to_pylist()):
@@ -249,7 +237,7 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n, best``: how many links hold each pair of ids, and whether no other pair of its second id has more."""
     def scan(batches):
-        for batch in _in_portions(batches, "links"):
+        for batch in in_portions(batches, "links"):
             links = np.sort(_links(batch)[0])
             first = np.flatnonzero(np.append(True, links[1:] != links[:-1])) if len(links) else links.astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(links[first].astype(np.int64)), pa.array(np.diff(np.append(first, len(links))))], ["pair", "n"])
@@ -293,7 +281,7 @@ def align_documents(docs: DataFrame, folder: str | None = None, groups_as=lambda
         pairs, n, best = shared.value
         pairs = np.append(pairs, 1 << 32).astype(np.int64)
         n, best = np.append(n, 0), np.append(best, False).astype(np.int64)
-        for batch in _in_portions(batches, "links"):
+        for batch in in_portions(batches, "links"):
             links, rows = _links(batch)
             place = np.searchsorted(pairs, links.astype(np.int64))
             known = pairs[place] == links

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.shingles import shingle_sets
+from tillroll.llm.shingles import in_portions, shingle_sets
 from tillroll.llm.tables import documents, save
 
 # similarity: PER_100 * union <= 100 * intersection
@@ -41,7 +41,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     Counts add up what recurs within a batch, which a frequent shingle does.
     """
     def count(batches):
-        for batch in batches:
+        for batch in in_portions(batches, "text"):
             sets = list(shingle_sets(batch.column(0)))
             found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
             often = times >= 4
@@ -63,7 +63,7 @@ def shingled(docs: DataFrame, common: np.ndarray, per_100: int = PER_100) -> Dat
 
     def scan(batches):
         last = shared.value
-        for batch in batches:
+        for batch in in_portions(batches, "text"):
             sizes, names, firsts = [], [], []
             for found in shingle_sets(batch.column("text")):
                 sizes.append(len(found))

@@ -175,13 +175,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is predicted to be good, with all their columns."""
     model = fit_quality(save(measured(docs)), labels)
-    place = docs.columns.index("text")
 
-    def scan(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(model, text_features(batch.column(place))) >= THRESHOLD))
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        return pa.array(_scores(model, text_features(text)) >= THRESHOLD)
 
-    return docs.mapInArrow(scan, docs.schema)
+    # texts go to Python to be judged, only the verdict comes back
+    return docs.where(good("text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5
 # slices of a batch are worked on in turn, so memory follows this and not the batch
 SLICE_BYTES = 1 << 20
+PORTION = 1 << 22
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WEIGHTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
@@ -26,6 +28,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def in_portions(batches, column: str):
+    """The rows of ``batches`` in portions with about PORTION bytes of ``column``, so memory follows that and not the batch."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(total):
+            end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PORTION, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def text_slices(column: pa.Array):
     """Yield (first row, bounds, bytes) over runs of rows of about SLICE_BYTES.
 
