@@ -24,7 +24,9 @@ from tillroll.session import new_run_id
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # the store of aligned words starts afresh beyond so many, which bounds its memory
-STORED_WORDS = 500_000
+STORED_WORDS = 400_000
+# new words go to the tokenizers in lots, whose results are many times their size
+ALIGNED_TOGETHER = 10_000
 # texts are worked on in runs of about so many characters
 RUN = 1 << 20
 # links of so many id pairs, the most frequent ones, are counted from a table that every worker holds
@@ -103,8 +105,8 @@ class WordAligner:
         if len(self.slots) > STORED_WORDS:
             self._clear()
         new = list(dict.fromkeys(w for w in words if w not in self.slots))
-        if new:
-            self._align(new)
+        for start in range(0, len(new), ALIGNED_TOGETHER):
+            self._align(new[start:start + ALIGNED_TOGETHER])
         return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def _align(self, words: list[str]) -> None:

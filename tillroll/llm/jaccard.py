@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
 from tillroll.llm.shingles import in_portions, shingle_sets
-from tillroll.llm.tables import documents, save
+from tillroll.llm.tables import Saved, documents, save
 
 # similarity: PER_100 * union <= 100 * intersection
 PER_100 = 75
@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
     met = entries.withColumn("n", F.count("*").over(together)).where("n > 1")
     # own: leading shingles that no other set leads with. The set with the fewest is nearest to the middle of its group and leads it
     own = F.col("size") - beyond(F.col("size"), per_100) - F.count("*").over(Window.partitionBy("doc"))
-    shared = save(met.select("shingle", F.struct(own.alias("own"), "doc", "size").alias("x")).withColumn("leader", F.min("x").over(together)))
+    saved = Saved(met.select("shingle", F.struct(own.alias("own"), "doc", "size").alias("x")).withColumn("leader", F.min("x").over(together)))
+    shared = saved.df
 
     led = (shared.where(F.col("x.doc") != F.col("leader.doc")).where(comparable(F.col("x.size"), F.col("leader.size"), per_100))
            .groupBy(F.col("x.doc").alias("b"), F.col("x.size").alias("size_b"), F.col("leader.doc").alias("a"), F.col("leader.size").alias("size_a"))
@@ -168,6 +169,7 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
         "shingle", "x", F.coalesce("component_id", "x.doc").alias("part"))
     mixed = save(placed.withColumn("from", F.min("part").over(together)).withColumn("to", F.max("part").over(together))
                  .where(F.col("from") != F.col("to")).select("shingle", "x", "part"))
+    saved.drop()
     left, right = mixed.select("shingle", F.col("x").alias("l"), F.col("part").alias("l_part")), mixed.select(
         "shingle", F.col("x").alias("r"), F.col("part").alias("r_part"))
     # no pair shares more leading shingles than either of them shares with anyone
