@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
+from tillroll.session import reliable_checkpoint
+
 
 def exact_fraction(value) -> Fraction:
     """The decimal a threshold was written as (0.01 → 1/100), for exact integer tests."""
@@ -63,15 +65,15 @@ def frequent_itemsets(basket_items: DataFrame, min_support=0.01, num_partitions:
                     (F.col("freq") / F.lit(float(n))).alias("support")))
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence=0.1) -> DataFrame:
-    """All rules A → C from frequent itemsets, multi-item consequents included, with twelve measures."""
+def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence=0.1, most_consequents: int | None = None) -> DataFrame:
+    """All rules A → C from frequent itemsets, with twelve measures; consequents of up to ``most_consequents`` items, or any number."""
     counts = itemsets.select("items", "basket_count").persist()
     conf = exact_fraction(min_confidence)
     antecedents = counts.select(F.col("items").alias("antecedents"), F.col("basket_count").alias("n_a"))
     grown = counts.where(F.size("items") >= 2).select(
         F.col("basket_count").alias("n_ac"), F.col("items").alias("antecedents"), F.array().cast("array<string>").alias("consequents"))
     levels = []
-    while not levels or not levels[-1].isEmpty():
+    while not levels or len(levels) != most_consequents and not levels[-1].isEmpty():
         # moving an item to the consequent can only lower the confidence, so only rules that hold grow on;
         # items move in ascending order, which makes every consequent once
         moved = (grown.where(F.size("antecedents") >= 2).select("n_ac", "antecedents", "consequents", F.explode("antecedents").alias("_item"))
@@ -161,6 +163,56 @@ def bought_together(strong: DataFrame, k: int = 3) -> DataFrame:
             .select("item", "rank", "companion", "lift", "confidence"))
 
 
+def recommendations(strong: DataFrame, owned: DataFrame) -> DataFrame:
+    """What strong rules with one consequent suggest to each customer: ``customer_id, rank, item, lift, confidence``.
+
+    ``owned`` has a row per customer and item bought. A rule applies to those
+    who own all its antecedents and not its consequent. Each rule is filed
+    under the antecedent that the fewest customers own; only they are compared
+    with it. A customer's items are held as one set, cut to those that occur in
+    rules, of which there are no more than frequent items.
+    """
+    rules = reliable_checkpoint(strong.where(F.size("consequents") == 1).select(
+        F.monotonically_increasing_id().alias("rule"), "antecedents", F.col("consequents")[0].alias("item"), "lift", "confidence"))
+    in_rules = rules.select(F.explode(F.array_append("antecedents", F.col("item"))).alias("owned")).distinct()
+    held = (owned.where("customer_id is not null").select("customer_id", F.col("item").alias("owned")).distinct()
+            .join(in_rules, "owned", "left_semi"))
+    owners = held.groupBy("owned").agg(F.count("*").alias("owners"))
+    rarest = (rules.select("rule", F.explode("antecedents").alias("owned")).join(owners, "owned")
+              .groupBy("rule").agg(F.min_by("owned", F.struct("owners", "owned")).alias("filed_under")))
+    sets = held.groupBy("customer_id").agg(F.collect_set("owned").alias("items"))
+    applying = (sets.select("customer_id", "items", F.explode("items").alias("filed_under")).join(rules.join(rarest, "rule"), "filed_under")
+                .where((F.size(F.array_except("antecedents", "items")) == 0) & ~F.array_contains("items", F.col("item"))))
+    best = applying.groupBy("customer_id", "item").agg(F.max(F.struct("lift", "confidence")).alias("best"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("best.lift"), F.desc("best.confidence"), "item")
+    return best.select("customer_id", F.row_number().over(order).alias("rank"), "item", "best.lift", "best.confidence")
+
+
+def stock_groups(strong: DataFrame) -> DataFrame:
+    """Items joined by one-to-one rules, directly or through others: ``item, stock_group, group_items``.
+
+    Each item takes the smallest name among its own and its neighbours', then
+    that name's own, until none changes, so long chains shrink fast.
+    There are no more items than frequent ones.
+    """
+    pairs = strong.where((F.size("antecedents") == 1) & (F.size("consequents") == 1)).select(
+        F.col("antecedents")[0].alias("item"), F.col("consequents")[0].alias("other"))
+    links = reliable_checkpoint(pairs.union(pairs.select("other", "item")).distinct())
+    groups = links.groupBy("item").agg(F.least("item", F.min("other")).alias("stock_group"))
+    while True:
+        groups = reliable_checkpoint(groups)
+        named = groups.select(F.col("item").alias("other"), F.col("stock_group").alias("_near"))
+        nearest = links.join(named, "other").groupBy("item").agg(F.min("_near").alias("_near"))
+        onward = groups.select(F.col("item").alias("stock_group"), F.col("stock_group").alias("_on"))
+        following = groups.join(nearest, "item").join(onward, "stock_group").select(
+            "item", F.least("stock_group", "_near", "_on").alias("stock_group"))
+        if following.exceptAll(groups).isEmpty():
+            break
+        groups = following
+    sizes = groups.groupBy("stock_group").agg(F.count("*").alias("group_items"))
+    return groups.join(sizes, "stock_group").select("item", "stock_group", "group_items")
+
+
 def frequent_pairs(basket_items: DataFrame, n_baskets: int, min_support=0.01) -> DataFrame:
     """Item pairs in at least ``min_support`` of the baskets, counted directly: ``item_a, item_b, basket_count, support``."""
     later = lambda item, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda other: F.struct(item.alias("item_a"), other.alias("item_b")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import DECLARED_WIDTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
@@ -108,6 +108,25 @@ def repeated_load_report(fact: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def repair_fact_sales(fact: DataFrame) -> DataFrame:
+    """The fact with one load of each invoice: the rows that a reload appended again are left out.
+
+    An invoice was loaded as often as the greatest number that divides the
+    counts of all its different lines. That share of each group of equal lines
+    stays, by the smallest sale ids. Only invoices loaded more than once are
+    sorted; rows without an invoice all stay.
+    """
+    groups = fact.where("invoice_id is not null").groupBy(*REPEAT_KEY).agg(F.count("*").alias("n"))
+    counts = groups.groupBy("invoice_id").agg(F.collect_set("n").alias("counts"), F.min("n").alias("least")).where("least > 1")
+    divides = F.filter(F.sequence(F.lit(1).cast("long"), F.col("least")), lambda k: F.forall("counts", lambda n: n % k == 0))
+    loads = counts.select("invoice_id", F.array_max(divides).alias("loads")).where("loads > 1")
+    alike = Window.partitionBy(*REPEAT_KEY)
+    repeated = (fact.join(loads, "invoice_id")
+                .withColumns({"_place": F.row_number().over(alike.orderBy("sale_id")), "_n": F.count("*").over(alike)})
+                .where(F.col("_place") * F.col("loads") <= F.col("_n")))
+    return fact.join(loads, "invoice_id", "left_anti").select(*fact.columns).unionByName(repeated.select(*fact.columns))
+
+
 # Tables the health check expects to be filled.
 HEALTH_TABLES = ["fact_sales", "dim_customer", "rfm_segmentation", "market_basket_rules", "cohort_analysis"]
 

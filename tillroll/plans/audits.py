@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
 from tillroll.plans.inputs import warehouse
+from tillroll.sources import tables
+from tillroll.sources.sinks import Warehouse
 
 
 def _star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -43,3 +46,29 @@ def first_purchase_audit(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows repeated with new sale ids, the trace of a reload without clearing."""
     return quality.repeated_load_report(warehouse(spark, folder).fact)
+
+
+def repair_fact_sales(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The warehouse fact without the rows that reloads appended again, published as ``repaired_fact_sales``."""
+    wh = Warehouse(spark, root)
+    wh.publish("repaired_fact_sales", quality.repair_fact_sales(warehouse(spark, folder).fact))
+    return wh.read("repaired_fact_sales")
+
+
+def table_health(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Whether the tables behind the dashboards exist and hold rows.
+
+    Fact and customers are those of the warehouse snapshot, the others as they
+    were last published. Nothing is computed or written, and a table that is
+    missing or can't be read is reported as such.
+    """
+    wh = Warehouse(spark, root)
+    snapshot = {"fact_sales": tables.star_fact_sales, "dim_customer": tables.star_dim_customer}
+
+    def rows(name: str) -> int | None:
+        try:
+            return snapshot[name](spark, folder).count() if name in snapshot else wh.read(name).count()
+        except (PySparkException, FileNotFoundError):
+            return None
+
+    return quality.table_health(spark, {name: rows(name) for name in quality.HEALTH_TABLES})

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import clv, cohorts, reports, rfm
+from tillroll.operators import clv, cohorts, engagement, reports, rfm
 from tillroll.plans.inputs import AS_OF, SCORING_BGNBD, SCORING_GAMMA_GAMMA, warehouse
 from tillroll.sources.sinks import Warehouse
 
@@ -260,3 +260,13 @@ def cohort_clv(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if(F.col("x") > 0).alias("repeat_customers"),
                  F.sum("predicted_clv").alias("total_predicted_clv"))
             .withColumn("mean_predicted_clv", F.col("total_predicted_clv") / F.col("customers")))
+
+
+def reengagement_emails(spark: SparkSession, folder: str, as_of=AS_OF, days: int = 60) -> DataFrame:
+    """Every email due because a customer stayed away for ``days`` days, and when they came back."""
+    return engagement.reengagement_emails(warehouse(spark, folder).invoice_sales, as_of, days)
+
+
+def repurchase_curve(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """How long customers take to buy again after each purchase, those still away included."""
+    return engagement.repurchase_curve(warehouse(spark, folder).invoice_sales, as_of)

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, landing, star
+from tillroll.operators import cleaning, engagement, landing, returns, star
 from tillroll.plans.inputs import landed_lines, typed_lines
 from tillroll.schemas import CLEAN_LINES
 from tillroll.sources import tables, workbooks
@@ -126,6 +126,21 @@ def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.customer_country_conflicts(typed_lines(spark, folder))
 
 
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and money returned per product, netted against its sales."""
+    return returns.product_returns(landed_lines(spark, folder))
+
+
+def matched_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each returned unit paired with the sale it most likely came from."""
+    return returns.matched_returns(landed_lines(spark, folder))
+
+
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The countries of each customer with the dates they were valid, and the sales of each period."""
+    return engagement.customer_country_history(typed_lines(spark, folder))
+
+
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per workbook file: landed lines and those that arrived more than a week after their invoice date."""
     return landing.late_line_report(landed_lines(spark, folder))

@@ -115,6 +115,30 @@ def bought_together(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return basket.bought_together(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT), k)
 
 
+def _single_consequent_rules(spark: SparkSession, folder: str) -> DataFrame:
+    itemsets, n = _mined(spark, folder)
+    return basket.strong_rules(basket.association_rules(itemsets, n, STRONG_CONFIDENCE, most_consequents=1), n, STRONG_CONFIDENCE, STRONG_LIFT)
+
+
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer, the products that strong rules suggest from past purchases and that they have not bought."""
+    w = warehouse(spark, folder)
+    owned = w.fact.where("invoice_id is not null").join(w.dim_product.where("description is not null"), "product_id").select(
+        "customer_id", F.col("description").alias("item"))
+    return basket.recommendations(_single_consequent_rules(spark, folder), owned)
+
+
+def stock_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that sell together, directly or through others, to be restocked together."""
+    items = baskets(spark, folder).persist()
+    try:
+        n = items.count()
+        rules = basket.pair_rules(basket.frequent_pairs(items, n, MIN_SUPPORT), items, n)
+        return basket.stock_groups(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT))
+    finally:
+        items.unpersist()
+
+
 def approx_frequent_pairs(spark: SparkSession, folder: str, min_support=MIN_SUPPORT) -> DataFrame:
     """Item pairs bought together in at least ``min_support`` of baskets, with their counts."""
     items = baskets(spark, folder)
