@@ -5,10 +5,15 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import basket
+from tillroll.plans import products
+from tillroll.plans.inputs import warehouse
 
 
 def _baskets(spark, texts):
@@ -101,3 +106,40 @@ def test_rules_of_an_itemset_of_21_items(spark):
     table = spark.createDataFrame([(s, len(s), n) for s, n in sets], "items array<string>, size int, basket_count long")
     rules = basket.association_rules(table, 5000, 0.5).where("size(antecedents) = 20").collect()
     assert [(r["antecedents"], r["consequents"]) for r in rules] == [(items[1:], items[:1])]
+
+
+def test_pairs_counted_within_small_summaries(spark, monkeypatch):
+    monkeypatch.setattr(basket, "PAIRS_AT_ONCE", 50)
+    draw = random.Random(6)
+    items = [f"item{n:03}" for n in range(200)]
+    found = [draw.sample(items, draw.randint(0, 6)) + draw.sample(["a", "b", "c", "é"], draw.randint(0, 4)) for _ in range(600)]
+    exact = Counter(pair for one in found for pair in itertools.combinations(sorted(one), 2))
+    table = spark.createDataFrame([(one,) for one in found], "items array<string>").repartition(5)
+    pairs = basket.frequent_pairs(table, 600, 0.05).collect()
+    assert {(r.item_a, r.item_b): r.basket_count for r in pairs} == {p: n for p, n in exact.items() if n >= 30} and pairs
+    # few counters: every count stays within its bound
+    keys, counts, seen = np.zeros(0, np.int64), np.zeros(0), []
+    for _ in range(40):
+        more = np.array(draw.choices(range(300), weights=[300 / (n + 1) for n in range(300)], k=100))
+        seen += more.tolist()
+        keys, counts = basket.heavy_pairs(keys, counts, more, 60)
+        assert len(keys) <= 60
+    held = dict(zip(keys.tolist(), counts.tolist()))
+    assert all(0 <= n - held.get(key, 0) <= len(seen) / 60 for key, n in Counter(seen).items())
+    assert basket.frequent_pairs(table.limit(0), 0).collect() == []
+
+
+def test_rules_by_quarter_use_its_baskets_alone(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = products.basket_rules_by_month(spark, folder).collect()
+    w = warehouse(spark, folder)
+    listed = Counter((tuple(r.antecedents), tuple(r.consequents)) for r in found)
+    assert found and all(r.strong_quarters == listed[tuple(r.antecedents), tuple(r.consequents)] for r in found)
+    for quarter in {r.quarter for r in found}:
+        own = basket.baskets(w.fact.where(F.quarter("invoice_date") == quarter), w.dim_product)
+        sets = [set(r["items"]) for r in own.collect()]
+        for r in [r for r in found if r.quarter == quarter]:
+            a, c = sum(s.issuperset(r.antecedents) for s in sets), sum(s.issuperset(r.consequents) for s in sets)
+            both = sum(s.issuperset(r.antecedents + r.consequents) for s in sets)
+            assert both * 100 >= len(sets) and both * 2 >= a
+            assert (r.support, r.confidence, r.lift) == pytest.approx((both / len(sets), both / a, both * len(sets) / (a * c)))

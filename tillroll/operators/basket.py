@@ -15,6 +15,9 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,10 @@ from tillroll.functions.columns import round_half_even
 from tillroll.session import reliable_checkpoint
 
 
+# item pairs that a task gathers before it counts them
+PAIRS_AT_ONCE = 1_000_000
+
+
 def exact_fraction(value) -> Fraction:
     """The decimal a threshold was written as (0.01 → 1/100), for exact integer tests."""
     return Fraction(repr(value)) if isinstance(value, float) else Fraction(value)
@@ -67,7 +74,8 @@ def frequent_itemsets(basket_items: DataFrame, min_support=0.01, num_partitions:
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence=0.1, most_consequents: int | None = None) -> DataFrame:
     """All rules A → C from frequent itemsets, with twelve measures; consequents of up to ``most_consequents`` items, or any number."""
-    counts = itemsets.select("items", "basket_count").persist()
+    # tables of their own: read at every level, and no plan grows with the number of levels
+    counts = reliable_checkpoint(itemsets.select("items", "basket_count"))
     conf = exact_fraction(min_confidence)
     antecedents = counts.select(F.col("items").alias("antecedents"), F.col("basket_count").alias("n_a"))
     grown = counts.where(F.size("items") >= 2).select(
@@ -80,9 +88,9 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence=0.1, m
                  .where((F.size("consequents") == 0) | (F.col("_item") > F.element_at(F.when(F.size("consequents") > 0, F.col("consequents")), -1)))
                  .select("n_ac", F.array_remove("antecedents", F.col("_item")).alias("antecedents"),
                          F.array_append("consequents", F.col("_item")).alias("consequents")))
-        grown = (moved.join(antecedents, "antecedents")
-                 .where(F.col("n_ac").cast("decimal(38,0)") * F.lit(conf.denominator)
-                        >= F.col("n_a").cast("decimal(38,0)") * F.lit(conf.numerator))).persist()
+        grown = reliable_checkpoint(moved.join(antecedents, "antecedents")
+                                    .where(F.col("n_ac").cast("decimal(38,0)") * F.lit(conf.denominator)
+                                           >= F.col("n_a").cast("decimal(38,0)") * F.lit(conf.numerator)))
         levels.append(grown)
         grown = grown.drop("n_a")
     with_a = reduce(DataFrame.unionByName, levels)
@@ -213,13 +221,80 @@ def stock_groups(strong: DataFrame) -> DataFrame:
     return groups.join(sizes, "stock_group").select("item", "stock_group", "group_items")
 
 
+def _pair_numbers(batches, items: pa.Array):
+    """Pairs of ``items`` found in baskets, each as one number, in arrays of bounded length (but for a single huge basket)."""
+    found, size = [], 0
+    for batch in batches:
+        baskets = batch.column("items")
+        places = pc.index_in(baskets.flatten(), value_set=items)
+        known = pc.is_valid(places).to_numpy(zero_copy_only=False)
+        of_basket = pc.list_parent_indices(baskets).to_numpy()[known]
+        places = places.drop_null().to_numpy().astype(np.int64)
+        for basket in np.split(places, np.flatnonzero(np.diff(of_basket)) + 1):
+            basket = np.sort(basket)
+            first, second = np.triu_indices(len(basket), 1)
+            found.append(basket[first] * len(items) + basket[second])
+            size += len(first)
+            if size > PAIRS_AT_ONCE:
+                yield np.concatenate(found)
+                found, size = [], 0
+    if size:
+        yield np.concatenate(found)
+
+
+def heavy_pairs(keys: np.ndarray, counts: np.ndarray, more: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add pairs to a summary of ``most`` counters (Misra and Gries).
+
+    Where more are needed, all are lowered alike until enough are used up, so no
+    pair is ever counted short by more than 1/most of all pairs seen.
+    """
+    keys, which = np.unique(np.concatenate([keys, more]), return_inverse=True)
+    counts = np.bincount(which, np.concatenate([counts, np.ones(len(more))]), len(keys))
+    if len(keys) > most:
+        counts = counts - np.partition(counts, len(counts) - most - 1)[len(counts) - most - 1]
+        keys, counts = keys[counts > 0], counts[counts > 0]
+    return keys, counts
+
+
 def frequent_pairs(basket_items: DataFrame, n_baskets: int, min_support=0.01) -> DataFrame:
-    """Item pairs in at least ``min_support`` of the baskets, counted directly: ``item_a, item_b, basket_count, support``."""
-    later = lambda item, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda other: F.struct(item.alias("item_a"), other.alias("item_b")))
-    pairs = basket_items.select(F.explode(F.flatten(F.transform("items", later))).alias("p")).groupBy("p.item_a", "p.item_b").agg(
-        F.count(F.lit(1)).alias("basket_count"))
+    """Item pairs in at least ``min_support`` of the baskets: ``item_a, item_b, basket_count, support``.
+
+    Items below the support can't be in a frequent pair and are left out first.
+    Each task then keeps a summary of its most frequent pairs. Summaries add
+    up, and together they name every frequent pair; a second pass counts just
+    those exactly. Memory follows the support and the length of baskets, not
+    the number of different pairs. ``basket_items`` is read several times.
+    """
     threshold = exact_fraction(min_support)
-    return (pairs.where(F.col("basket_count").cast("decimal(38,0)") * F.lit(threshold.denominator) >= F.lit(threshold.numerator * n_baskets))
+    least = max(1, -(-threshold.numerator * n_baskets // threshold.denominator))
+    single = basket_items.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # there are at most as many as items in a basket, divided by the support
+    items = pa.array(sorted(row["item"] for row in single.collect()), pa.string())
+    length = F.size("items").cast("long")
+    pairs = basket_items.agg(F.sum(length * (length - 1) / 2)).first()[0] or 0
+    # counted short by less than half of what a frequent pair needs
+    most = int(2 * pairs / least) + 1
+
+    def summarise(batches):
+        keys, counts = np.zeros(0, np.int64), np.zeros(0)
+        for found in _pair_numbers(batches, items):
+            keys, counts = heavy_pairs(keys, counts, found, most)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
+
+    named = basket_items.select("items").mapInArrow(summarise, "pair long, n double").groupBy("pair").agg(F.sum("n").alias("n"))
+    candidates = np.sort(named.where(F.col("n") >= least / 2).select("pair").toArrow().column(0).to_numpy())
+
+    def count(batches):
+        totals = np.zeros(len(candidates), np.int64)
+        for found in _pair_numbers(batches, items) if len(candidates) else ():
+            place = np.minimum(np.searchsorted(candidates, found), len(candidates) - 1)
+            totals += np.bincount(place[candidates[place] == found], minlength=len(candidates))
+        seen = totals > 0
+        first, second = np.divmod(candidates[seen], max(1, len(items)))
+        yield pa.RecordBatch.from_arrays([items.take(pa.array(first)), items.take(pa.array(second)), pa.array(totals[seen])], ["item_a", "item_b", "n"])
+
+    return (basket_items.select("items").mapInArrow(count, "item_a string, item_b string, n long")
+            .groupBy("item_a", "item_b").agg(F.sum("n").alias("basket_count")).where(F.col("basket_count") >= least)
             .withColumn("support", F.col("basket_count") / F.lit(float(n_baskets))))
 
 
@@ -244,7 +319,8 @@ def grouped_strong_rules(group_baskets: DataFrame, group_col: str, min_baskets:
     spark = group_baskets.sparkSession
     sizes = group_baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
     groups = [(row[group_col], row["n"]) for row in sizes.orderBy(group_col).collect()]
-    schema = (f"{group_col} string, antecedents array<string>, consequents array<string>, "
+    kind = group_baskets.schema[group_col].dataType.simpleString()
+    schema = (f"{group_col} {kind}, antecedents array<string>, consequents array<string>, "
               "support double, confidence double, lift double")
     frames = []
     for value, n in groups:
@@ -260,7 +336,6 @@ def grouped_strong_rules(group_baskets: DataFrame, group_col: str, min_baskets:
     for f in frames[1:]:
         out = out.unionByName(f)
     # the rules are small: keep them and release the grouped baskets they came from
-    out = out.persist()
-    out.count()
+    out = reliable_checkpoint(out)
     group_baskets.unpersist()
     return out

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import basket, reports, rfm
 from tillroll.plans.inputs import AS_OF, warehouse
+from tillroll.session import reliable_checkpoint
 from tillroll.sources.sinks import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,12 +108,20 @@ def top_rules(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return basket.top_rules(_strong(spark, folder), k)
 
 
+def _pair_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Strong rules between two single items, kept as a table of their own."""
+    items = baskets(spark, folder).persist()
+    try:
+        n = items.count()
+        rules = basket.pair_rules(basket.frequent_pairs(items, n, MIN_SUPPORT), items, n)
+        return reliable_checkpoint(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT))
+    finally:
+        items.unpersist()
+
+
 def bought_together(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each product's best companions from one-to-one strong rules, for cross-selling."""
-    items = baskets(spark, folder).persist()
-    n = items.count()
-    rules = basket.pair_rules(basket.frequent_pairs(items, n, MIN_SUPPORT), items, n)
-    return basket.bought_together(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT), k)
+    return basket.bought_together(_pair_rules(spark, folder), k)
 
 
 def _single_consequent_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,19 +139,17 @@ def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Products that sell together, directly or through others, to be restocked together."""
-    items = baskets(spark, folder).persist()
-    try:
-        n = items.count()
-        rules = basket.pair_rules(basket.frequent_pairs(items, n, MIN_SUPPORT), items, n)
-        return basket.stock_groups(basket.strong_rules(rules, n, STRONG_CONFIDENCE, STRONG_LIFT))
-    finally:
-        items.unpersist()
+    return basket.stock_groups(_pair_rules(spark, folder))
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str, min_support=MIN_SUPPORT) -> DataFrame:
     """Item pairs bought together in at least ``min_support`` of baskets, with their counts."""
-    items = baskets(spark, folder)
-    return basket.frequent_pairs(items, items.count(), min_support)
+    items = baskets(spark, folder).persist()
+    try:
+        # no more pairs than the support allows
+        return reliable_checkpoint(basket.frequent_pairs(items, items.count(), min_support))
+    finally:
+        items.unpersist()
 
 
 def country_basket_rules(spark: SparkSession, folder: str, min_baskets: int = 200) -> DataFrame:
@@ -172,6 +179,17 @@ def segment_basket_rules(spark: SparkSession, folder: str, min_baskets: int = 20
     return basket.grouped_strong_rules(group_baskets, "segment", min_baskets)
 
 
+def basket_rules_by_month(spark: SparkSession, folder: str, min_baskets: int = 200) -> DataFrame:
+    """Strong rules mined within each calendar quarter, all years together, and in how many quarters each rule holds."""
+    w = warehouse(spark, folder)
+    products = w.dim_product.where(F.col("description").isNotNull()).select("product_id", "description")
+    lines = w.fact.where(F.col("invoice_id").isNotNull()).select("invoice_id", "product_id", F.quarter("invoice_date").alias("quarter"))
+    group_baskets = (lines.join(products, "product_id").groupBy("quarter", "invoice_id")
+                     .agg(F.array_sort(F.collect_set("description")).alias("items")).persist())
+    rules = basket.grouped_strong_rules(group_baskets, "quarter", min_baskets)
+    return rules.withColumn("strong_quarters", F.count("*").over(Window.partitionBy("antecedents", "consequents")).cast("int"))
+
+
 def top_products_by_quantity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` best-selling products by units, with description and revenue."""
     w = warehouse(spark, folder)
