@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same bytes of a text.
 
-Both tokenizers cut a text behind a space alike, so each distinct word is
-aligned once per worker and a text is put together from its words. Within a
+Both tokenizers start afresh at a space or line feed behind a word, so each
+distinct word is aligned once per worker and a text is put together from its words. Within a
 word, the spans that the tokenizers report are coarse cuts: they end on whole
 characters. Where several tokens share a character, the bytes that each token
 decodes to say where it ends.
@@ -24,7 +24,7 @@ from tillroll.session import new_run_id
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # the store of aligned words starts afresh beyond so many, which bounds its memory
-STORED_WORDS = 400_000
+STORED_WORDS = 500_000
 # new words go to the tokenizers in lots, whose results are many times their size
 ALIGNED_TOGETHER = 10_000
 # texts are worked on in runs of about so many characters
@@ -35,11 +35,21 @@ _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def cut_words(text: str) -> list[str]:
-    """``text`` behind one space, cut before each space that follows a character other than white space."""
+    """``text`` behind one space, cut before each space or line feed that follows a character other than white space."""
     words, begun = [], ""
     for part in text.split(" "):
-        begun += " " + part
-        if part and not part[-1].isspace():
+        begun += " "
+        if "\n" in part:
+            first, *lines = part.split("\n")
+            begun += first
+            for line in lines:
+                if not begun[-1].isspace():
+                    words.append(begun)
+                    begun = ""
+                begun += "\n" + line
+        else:
+            begun += part
+        if not begun[-1].isspace():
             words.append(begun)
             begun = ""
     # a last space alone would be no word that the second tokenizer can read
@@ -112,7 +122,10 @@ class WordAligner:
     def _align(self, words: list[str]) -> None:
         flat = lambda values, width=1: np.fromiter(values, np.int64).reshape(-1, width)
         encodings = self._bytes.encode_batch(words, add_special_tokens=False)
-        pieces = [e.pieces for e in self._pieces.encode([w[1:] for w in words], return_type="proto")]
+        # the second tokenizer adds a space by itself, which words behind a line feed don't have
+        spaced = np.fromiter((w[0] == " " for w in words), bool, len(words))
+        pieces = [e.pieces if space else e.pieces[1:] for space, e in zip(
+            spaced.tolist(), self._pieces.encode([w[w[0] == " ":] for w in words], return_type="proto"))]
         ids = [flat(chain.from_iterable(e.ids for e in encodings))[:, 0]]
         spans = [flat(chain.from_iterable(chain.from_iterable(e.offsets for e in encodings)), 2)]
         table = flat((value for found in pieces for p in found for value in (p.id, p.begin, p.end)), 3)
@@ -133,11 +146,11 @@ class WordAligner:
             mine = np.repeat(whole, tokens[kind])
             ids[kind], spans[kind], tokens[kind] = ids[kind][mine], spans[kind][mine], tokens[kind][kept]
         bounds = np.append(0, np.cumsum(sizes[kept]))
-        # the first spans count characters, the others bytes behind the leading space
+        # the first spans count characters, the others bytes behind a leading space
         code = np.frombuffer("".join([words[k] for k in kept.tolist()]).encode("utf-32-le"), np.uint32)
         char_bytes = np.append(0, np.cumsum(1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)))
         spans[0] = char_bytes[spans[0] + np.repeat(np.searchsorted(char_bytes, bounds[:-1]), tokens[0])[:, None]]
-        spans[1] = spans[1] + np.repeat(bounds[:-1], tokens[1])[:, None] + 1
+        spans[1] = spans[1] + np.repeat(bounds[:-1] + spaced[kept], tokens[1])[:, None]
         ends = [token_ends(span[:, 0], span[:, 1], sizes[i]) for span, sizes, i in zip(spans, self._sizes, ids)]
         cuts = np.sort(np.concatenate(ends))
         again = np.append(False, cuts[1:] == cuts[:-1])
@@ -239,6 +252,7 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``pair, n, best``: how many links hold each pair of ids, and whether no other pair of its second id has more."""
     def scan(batches):
+        _aligner.cache_clear()  # words are not needed from here on
         for batch in in_portions(batches, "links"):
             links = np.sort(_links(batch)[0])
             first = np.flatnonzero(np.append(True, links[1:] != links[:-1])) if len(links) else links.astype(np.int64)
