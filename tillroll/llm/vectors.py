@@ -2,10 +2,12 @@
 
 Vectors are scaled to length one and filed in the inverted list of their
 nearest centroid; what the centroid leaves over is coded by one codeword per
-subspace. A query looks into every list that can hold a vector within reach,
-estimates distances from a table of codeword distances, and computes the exact
-cosine of all vectors whose estimate, less their coding error, is within reach.
-Both tests are bounds and not guesses, so no link is lost.
+subspace. A query looks into the nearest lists that can hold a vector within
+reach, estimates distances from a table of codeword distances, and computes the
+exact cosine of all vectors whose estimate, less their coding error, is within
+reach. That test is a bound and not a guess: a link is lost only if its vector
+lies in none of the lists looked into. Looking into all possible ones loses
+none, at a cost that grows with the number of lists.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ LEAST_COSINE = 0.93
 # vectors that the index is fitted on at most; all are filed in it
 SAMPLE = 20_000
 MOST_LISTS = 1024
+# lists that a query looks into at most; None for all that can hold a vector within reach
+PROBES = 6
 SUBSPACES = 8
 CODEWORDS = 32
 # lists are compared in squares of so many queries and vectors
@@ -69,12 +73,18 @@ class Index:
         codes = np.stack([_nearest(p, w) for p, w in zip(parts, self.words)], axis=1)
         return codes, np.linalg.norm(rest - np.hstack([w[c] for w, c in zip(self.words, codes.T)]), axis=1)
 
-    def probes(self, x: np.ndarray, reach: float) -> np.ndarray:
-        """For each vector, the lists that can hold another within ``reach``: those whose border is as near."""
+    def probes(self, x: np.ndarray, reach: float, most: int | None = None) -> np.ndarray:
+        """For each vector, the lists that can hold another within ``reach``, or the ``most`` nearest of them.
+
+        Those are the lists whose border is as near.
+        """
         squares = (x ** 2).sum(1)[:, None] + (self.lists ** 2).sum(1) - 2 * x @ self.lists.T
         home = squares.argmin(1)
         apart = np.linalg.norm(self.lists[home][:, None] - self.lists[None], axis=2)
-        return squares - squares.min(1, keepdims=True) <= 2 * apart * reach + SLACK
+        possible = squares - squares.min(1, keepdims=True) <= 2 * apart * reach + SLACK
+        if most is not None and most < len(self.lists):
+            possible &= squares <= np.partition(squares, most - 1, axis=1)[:, most - 1:most]
+        return possible
 
     def distances(self, x: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """From each query to each coded vector of list ``at``, by table lookup."""
@@ -104,7 +114,7 @@ def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
             return root
 
 
-def _linked(usable: DataFrame, width: int, count: int, least_cosine: float) -> DataFrame:
+def _linked(usable: DataFrame, width: int, count: int, least_cosine: float, probes: int | None) -> DataFrame:
     """``label, embedding, n_links, component_id`` of the distinct ones among ``count`` vectors of one length."""
     reach = float(np.sqrt(2 - 2 * least_cosine))
     # equal vectors are filed once, with their number
@@ -119,7 +129,7 @@ def _linked(usable: DataFrame, width: int, count: int, least_cosine: float) -> D
                 part = batch.slice(start, SIDE)
                 x = _unit(part.column("embedding"), width)
                 home = _nearest(x, shared.value.lists)
-                row, probed = np.nonzero(shared.value.probes(x, reach))
+                row, probed = np.nonzero(shared.value.probes(x, reach, probes))
                 take = np.append(np.arange(len(x)), row)
                 found = part.take(pa.array(take))
                 yield pa.RecordBatch.from_arrays(
@@ -164,11 +174,12 @@ def _linked(usable: DataFrame, width: int, count: int, least_cosine: float) -> D
                    .select("label", "embedding", (F.coalesce("hits", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")))
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, probes: int | None = PROBES) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors of one label and length link when their cosine is ``least_cosine``
-    or more. Null and zero vectors, those with null or non-finite parts, and
+    or more, as far as the ``probes`` nearest lists of each vector hold them;
+    with None no link is missed. Null and zero vectors, those with null or non-finite parts, and
     rows without label or ``vec_id`` link with nothing. ``kept`` is true for the smallest id of each component. Rows that
     repeat a ``vec_id`` are vectors of their own when links are counted. Other
     columns of ``vectors`` are ignored.
@@ -179,7 +190,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Data
     widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
     if not widths:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    classes = reduce(DataFrame.union, [_linked(usable.where(F.size("embedding") == w["width"]), w["width"], w["count"], least_cosine) for w in widths])
+    classes = reduce(DataFrame.union, [_linked(usable.where(F.size("embedding") == w["width"]), w["width"], w["count"], least_cosine, probes) for w in widths])
     # a vector without id has no part in the count of copies either
     known = rows.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
     return known.join(classes, ["label", "embedding"], "left").select(
