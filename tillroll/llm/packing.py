@@ -4,9 +4,9 @@ Which lengths share a sequence is decided on the histogram of piece lengths,
 which has at most one entry per possible length however many documents there
 are. All patterns of a few length classes that fill a sequence are enumerated;
 non-negative least squares finds how often to repeat each so that together they
-use up the histogram. Repeats are rounded down, and the pieces left over go to
-the fullest sequence with room for them. Pieces then look up their place by
-their number among those of equal length.
+use up the histogram. Repeats are rounded down and built from pieces that fill a
+sequence exactly; the pieces left over go to the fullest sequence with room for
+them. Pieces then look up their place by their number among those of equal length.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ END_OF_DOCUMENT = 1
 # length classes for the patterns, and pieces in a pattern at most
 CLASSES = 64
 PARTS = 4
-# pieces of up to so many classes stay out of the patterns, which leave room for them
+# pieces of up to so many classes stay out of the patterns and fill the gaps that those leave
 FILLERS = 8
 # share of the fitted repeats that is built; the rest stays for exact fits
 PATTERN_SHARE = 0.9
@@ -63,8 +63,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
 
 
-def patterns(classes: int, filled: int, parts: int) -> np.ndarray:
-    """All ways to fill ``filled`` units with up to ``parts`` classes, and each class alone, as counts by class."""
+def patterns(classes: int, parts: int) -> np.ndarray:
+    """All ways to fill ``classes`` units with up to ``parts`` classes, as counts by class."""
     def fill(room: int, largest: int, left: int):
         if room == 0:
             yield ()
@@ -74,7 +74,7 @@ def patterns(classes: int, filled: int, parts: int) -> np.ndarray:
                     break
                 yield from ((size, *rest) for rest in fill(room - size, size, left - 1))
 
-    found = list(fill(filled, filled, parts)) + [(size,) for size in range(filled + 1, classes + 1)]
+    found = list(fill(classes, classes, parts))
     table = np.zeros((classes + 1, len(found)))
     for column, sizes in enumerate(found):
         for size in sizes:
@@ -117,9 +117,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     of_class = defaultdict(list)
     for length in sorted(left):
         of_class[-(-length // unit)].append(length)
-    fillers = sum(n * left[n] for c in range(FILLERS + 1) for n in of_class[c])
-    kept_free = min(FILLERS, int(classes * fillers / max(1, sum(n * k for n, k in histogram.items()))))
-    table = patterns(classes, classes - kept_free, PARTS)
+    table = patterns(classes, PARTS)
     wanted = np.array([sum(left[n] for n in of_class[c]) if c > FILLERS else 0 for c in range(classes + 1)], float)
     repeats = np.floor(PATTERN_SHARE * non_negative_least_squares(table, wanted)).astype(int)
 
@@ -128,24 +126,29 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> list[
     def put(times: int, lengths: list[int]) -> None:
         by_room[capacity - sum(lengths)].append((times, lengths))
 
+    have = np.zeros(capacity + 1, np.int64)
+    have[list(left)] = list(left.values())
+
     for column in np.argsort(-repeats):
         times = int(repeats[column])
         slots = [c for c in range(classes, 0, -1) for _ in range(int(table[c, column]))]
         while times > 0:
-            lengths, taken = [], Counter()
-            for c in slots:
-                longest = next((n for n in reversed(of_class[c]) if left[n] > taken[n]), None)
-                if longest is not None:
-                    lengths.append(longest)
-                    taken[longest] += 1
-            if len(lengths) < len(slots):
-                # a class is used up: what is left of the others packs better below
+            taken, room = Counter(), capacity
+            for c in slots[:-1]:
+                longest = next((n for n in reversed(of_class[c]) if have[n] > taken[n]), 0)
+                taken[longest] += 1
+                room -= longest
+            # the last slot takes the piece that fills the room exactly
+            taken[room] += 1
+            run = min(times, *(int(have[n]) // k for n, k in taken.items()))
+            if not run:
+                # no such piece is left, or a class is used up: the others pack better below
                 break
-            run = min(times, *(left[n] // k for n, k in taken.items()))
             for n, k in taken.items():
-                left[n] -= run * k
-            put(run, lengths)
+                have[n] -= run * k
+            put(run, list(taken.elements()))
             times -= run
+    left = {n: int(have[n]) for n in left}
 
     # the rest, longest first, each into the fullest sequence that can take it
     rooms = np.zeros(capacity + 1, bool)

@@ -15,6 +15,7 @@ WIDTH = 5
 # slices of a batch are worked on in turn, so memory follows this and not the batch
 SLICE_BYTES = 1 << 20
 PORTION = 1 << 22
+HASHED_BYTES = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WEIGHTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
@@ -61,7 +62,9 @@ def text_slices(column: pa.Array):
 def word_hashes(bounds: np.ndarray, data: np.ndarray, punctuation: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of a run of texts, each text's bounds among them, and where they start.
 
-    With ``punctuation``, a comma or full stop that ends a word is one of its own.
+    A word's hash sums its bytes, each times a weight of its place. The weights
+    are unrelated numbers, so no pattern of letters makes two words collide, as
+    it can with the powers of one base. With ``punctuation``, a comma or full stop that ends a word is one of its own.
     """
     lower = data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
@@ -75,14 +78,16 @@ def word_hashes(bounds: np.ndarray, data: np.ndarray, punctuation: bool = False)
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), starts
-    # place of each byte in its word, counting the white space behind it too
-    lengths = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.ones(int(place.max()) + 1, np.uint64)
-    powers[1:] = _BASE
-    powers = np.multiply.accumulate(powers)
-    value = (lower[starts[0]:].astype(np.uint64) + np.uint64(1)) * powers[place] * solid[starts[0]:]
-    return mix(np.add.reduceat(value, starts - starts[0])), np.searchsorted(starts, bounds), starts
+    value = np.zeros(len(starts), np.uint64)
+    for low in range(int(starts[0]), len(data), HASHED_BYTES):
+        high = min(low + HASHED_BYTES, len(data))
+        first, last = int(np.searchsorted(starts, low, side="right")) - 1, int(np.searchsorted(starts, high))
+        cuts = np.maximum(starts[first:last] - low, 0)
+        # place of each byte in its word, counting the white space behind it too
+        place = np.arange(low, high) - np.repeat(starts[first:last], np.diff(np.append(cuts, high - low)))
+        weights = mix((place + 1).astype(np.uint64) * _BASE)
+        value[first:last] += np.add.reduceat((lower[low:high].astype(np.uint64) + np.uint64(1)) * weights * solid[low:high], cuts)
+    return mix(value), np.searchsorted(starts, bounds), starts
 
 
 def shingle_sets(column: pa.Array):
