@@ -132,15 +132,18 @@ class FitResult:
     history: list = field(default_factory=list)
 
 
-def _maximize(evaluate, phi0: np.ndarray, max_iter: int = 400, tol: float = 1e-13):
+STEPS = (4.0, 2.0, 1.0, 0.5, 0.25, 0.125, 1 / 16, 1 / 32, 1 / 64, 1 / 128, 1 / 512, 1 / 4096, 1 / 65536)
+
+
+def ascent(phi0: np.ndarray, max_iter: int = 400, tol: float = 1e-13, steps=STEPS):
     """Quasi-Newton (BFGS) ascent in log-parameter space with batched line search.
 
-    ``evaluate(list_of_phi)`` returns ``[(ll, grad_phi), ...]`` computed in one
-    Spark pass. Returns (phi, ll, converged, iterations).
+    A generator that yields lists of points and is sent ``[(ll, grad_phi), ...]``
+    for them, so that several searches can share each Spark pass. Returns
+    (phi, ll, converged, iterations).
     """
-    steps = [4.0, 2.0, 1.0, 0.5, 0.25, 0.125, 1 / 16, 1 / 32, 1 / 64, 1 / 128, 1 / 512, 1 / 4096, 1 / 65536]
     phi = np.clip(np.asarray(phi0, float), -LOG_BOUND, LOG_BOUND)
-    (ll, grad), = evaluate([phi])
+    (ll, grad), = yield [phi]
     if not np.isfinite(ll):
         raise ValueError("likelihood is not finite at the starting point")
     hinv = np.eye(len(phi)) / max(1.0, float(np.linalg.norm(grad)))
@@ -151,7 +154,7 @@ def _maximize(evaluate, phi0: np.ndarray, max_iter: int = 400, tol: float = 1e-1
             hinv = np.eye(len(phi)) / max(1.0, float(np.linalg.norm(grad)))
             direction = hinv @ grad
         candidates = [np.clip(phi + s * direction, -LOG_BOUND, LOG_BOUND) for s in steps]
-        results = evaluate(candidates)
+        results = yield candidates
         best = max(range(len(candidates)), key=lambda i: results[i][0] if np.isfinite(results[i][0]) else -np.inf)
         new_ll, new_grad = results[best]
         if not np.isfinite(new_ll) or new_ll <= ll:
@@ -181,6 +184,17 @@ def _maximize(evaluate, phi0: np.ndarray, max_iter: int = 400, tol: float = 1e-1
     return phi, ll, False, max_iter
 
 
+def _maximize(evaluate, phi0: np.ndarray, max_iter: int = 400):
+    """Run one ``ascent``; ``evaluate(points)`` answers it in one Spark pass."""
+    search = ascent(phi0, max_iter)
+    points = next(search)
+    while True:
+        try:
+            points = search.send(evaluate(points))
+        except StopIteration as end:
+            return end.value
+
+
 ROWS_PER_PARTITION = 500_000
 
 
@@ -204,7 +218,7 @@ def _fit_inputs(histogram: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray
     return histogram.repartition(parts).persist(), xs, ns
 
 
-def _partition_sums(inputs: DataFrame, partial, thetas: np.ndarray) -> np.ndarray:
+def partition_sums(inputs: DataFrame, partial, thetas: np.ndarray) -> np.ndarray:
     """Sum ``partial(batch, thetas)`` over all rows: NumPy per Arrow batch, one vector per partition.
 
     Only one short vector per partition reaches the driver.
@@ -271,7 +285,7 @@ def bgnbd_fit(summary: DataFrame, start: dict | None = None, max_iter: int = 400
 
         def evaluate(points):
             thetas = np.exp(np.array(points))
-            sums = _partition_sums(inputs, partial, thetas).reshape(len(points), 5)
+            sums = partition_sums(inputs, partial, thetas).reshape(len(points), 5)
             out = []
             for theta, row in zip(thetas, sums):
                 ll0, g0 = driver_terms(*theta)
@@ -325,7 +339,7 @@ def gamma_gamma_fit(summary: DataFrame, start: dict | None = None, max_iter: int
 
         def evaluate(points):
             thetas = np.exp(np.array(points))
-            sums = _partition_sums(inputs, partial, thetas).reshape(len(points), 4)
+            sums = partition_sums(inputs, partial, thetas).reshape(len(points), 4)
             out = []
             for theta, row in zip(thetas, sums):
                 ll0, g0 = driver_terms(*theta)

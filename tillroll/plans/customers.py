@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import clv, cohorts, engagement, reports, rfm
+from tillroll.operators import clv, cohorts, engagement, forecast, reports, rfm
 from tillroll.plans.inputs import AS_OF, SCORING_BGNBD, SCORING_GAMMA_GAMMA, warehouse
 from tillroll.sources.sinks import Warehouse
 
@@ -133,6 +133,11 @@ def clv_holdout_validation(spark: SparkSession, folder: str, calibration_end=dt.
     return result
 
 
+def revenue_forecast(spark: SparkSession, folder: str, as_of=AS_OF, draws: int = forecast.DRAWS) -> DataFrame:
+    """Revenue that today's customers bring over the next 1 to 12 months, with a 90% interval."""
+    return forecast.revenue_forecast(clv_summary(spark, folder, as_of), draws=draws)
+
+
 def customer_churn_risk(spark: SparkSession, folder: str, as_of=AS_OF, params: dict | None = None) -> DataFrame:
     """Repeat customers ranked by churn risk: 1 − P(alive) under a BG/NBD model fitted on these sales.
 
