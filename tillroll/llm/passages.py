@@ -12,16 +12,27 @@ common prefix of LENGTH bytes; the first of an interval stays, the rest repeat i
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.shingles import mix, text_slices
+from tillroll.llm.shingles import in_portions, mix, text_slices
 from tillroll.llm.tables import documents, save
 
 LENGTH = 50
 GRAM = 16
+# a long text is named in pieces of so many suffixes
+PIECE = 1 << 20
+# rows passed on at once
+ROWS = 1 << 15
+# contexts are compared in shards of so many bytes
+CONTEXT_BYTES = 1 << 20
+# contexts of a name that one task takes; a more frequent name is dealt over PARTS tasks
+FREQUENT = 1 << 18
+PARTS = 64
 BLOCKS = -(-LENGTH // 8)
 
 
@@ -42,24 +53,39 @@ def suffix_names(data: np.ndarray) -> np.ndarray:
     return np.minimum(grams[:len(grams) - (width - reach)], grams[width - reach:])
 
 
+def suffix_runs(data: np.ndarray):
+    """Yield ``names, starts, ends`` of runs of neighbouring suffixes with one name, PIECE suffixes at a time."""
+    for low in range(0, len(data) - LENGTH + 1, PIECE):
+        names = suffix_names(data[low:low + PIECE + LENGTH - 1])
+        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        yield names[starts].view(np.int64), starts + low, np.append(starts[1:], len(names)) + low
+
+
+def _in_lots(parts, fields: dict[str, pa.DataType]):
+    """Join small parts, tuples of one array or list per field, to record batches of about ROWS rows."""
+    found, rows = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            found.append(part)
+            rows += len(part[0])
+        if rows >= ROWS or part is None and rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x) if isinstance(x[0], np.ndarray) else list(chain(*x)), kind) for x, kind in zip(zip(*found), fields.values())], list(fields))
+            found, rows = [], 0
+
+
 def named_runs(docs: DataFrame) -> DataFrame:
-    """``name, doc, start, size``: runs of neighbouring suffixes with one name."""
+    """``name, doc, start``: where runs of neighbouring suffixes with one name begin."""
     def scan(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for first, bounds, data in text_slices(batch.column("text")):
-                found = []
                 for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                    if b - a >= LENGTH:
-                        names = suffix_names(data[a:b])
-                        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-                        found.append((names[starts].view(np.int64), np.full(len(starts), ids[first + row]), starts, np.diff(np.append(starts, len(names)))))
-                if found:
-                    names, of, starts, sizes = map(np.concatenate, zip(*found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names), pa.array(of, pa.int64()), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())], ["name", "doc", "start", "size"])
+                    for names, starts, _ in suffix_runs(data[a:b]):
+                        yield names, np.full(len(names), ids[first + row]), starts
 
-    return docs.mapInArrow(scan, "name long, doc long, start int, size int")
+    fields = {"name": pa.int64(), "doc": pa.int64(), "start": pa.int32()}
+    return docs.mapInArrow(lambda batches: _in_lots(scan(batches), fields), "name long, doc long, start int")
 
 
 def repeated(blocks: np.ndarray, names: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,54 +114,84 @@ def repeated(blocks: np.ndarray, names: np.ndarray, of: np.ndarray) -> tuple[np.
 
 
 def repeated_parts(contexts: DataFrame) -> DataFrame:
-    """``doc, start, end`` of bytes covered by repeats, from ``name, doc, start, bytes`` sorted by name and doc."""
+    """``doc, tag, start, end`` of bytes covered by repeats, from contexts sorted by name, part and doc.
+
+    Contexts with a negative ``start`` only show what smaller documents hold.
+    """
     def scan(batches):
         kept = (np.zeros((0, BLOCKS), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        for batch in batches:
-            if not len(batch):
-                continue
+        held = np.zeros((1, 2), np.int64)
+        for batch in in_portions(batches, "bytes", CONTEXT_BYTES):
             texts = batch.column("bytes").cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = np.append(np.frombuffer(texts.buffers()[2], np.uint8)[:offsets[-1]], np.zeros(16, np.uint8))
+            data = np.append(np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], np.zeros(16, np.uint8))
+            offsets = offsets - offsets[0]
             sizes = np.diff(offsets) - LENGTH + 1
             row = np.repeat(np.arange(len(sizes)), sizes)
             shift = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             at = offsets[row] + shift
             blocks = np.stack([_words(data, at + min(8 * b, LENGTH - 8)) for b in range(BLOCKS)], axis=1)
-            names, of = batch.column("name").to_numpy()[row], batch.column("doc").to_numpy()[row]
+            # parts of one name are apart: each has its own smallest documents
+            keys = np.stack([batch.column("name").to_numpy(), batch.column("part").to_numpy()], axis=1)
+            numbers = np.cumsum((np.concatenate([held, keys[:-1]]) != keys).any(axis=1))
+            names, of = numbers[row], batch.column("doc").to_numpy()[row]
             old = len(kept[1])
             merged = [np.concatenate(x) for x in zip(kept, (blocks, names, of))]
             repeats, firsts = repeated(*merged)
             # later shards can only meet the last name again, and only its first suffixes count
-            last = firsts & (merged[1] == names[-1])
-            kept = tuple(x[last] for x in merged)
-            hit = np.flatnonzero(repeats[old:])
+            last = firsts & (merged[1] == numbers[-1])
+            kept = merged[0][last], np.zeros(int(last.sum()), np.int64), merged[2][last]
+            held = keys[-1:]
+            start = batch.column("start").to_numpy()
+            hit = np.flatnonzero(repeats[old:] & (start[row] >= 0))
             if len(hit):
                 begins = np.append(True, (np.diff(hit) != 1) | (np.diff(row[hit]) != 0))
                 ends = np.append(begins[1:], True)
-                start = batch.column("start").to_numpy()[row] + shift
+                place = start[row] + shift
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(of[hit[begins]]), pa.array(start[hit[begins]], pa.int64()), pa.array(start[hit[ends]] + LENGTH, pa.int64())], ["doc", "start", "end"])
+                    [pa.array(of[hit[begins]]), batch.column("tag").take(pa.array(row[hit[begins]])), pa.array(place[hit[begins]], pa.int32()),
+                     pa.array(place[hit[ends]] + LENGTH, pa.int32())], ["doc", "tag", "start", "end"])
 
-    return contexts.mapInArrow(scan, "doc long, start long, end long")
+    return contexts.mapInArrow(scan, "doc long, tag long, start int, end int")
 
 
 def _contexts(texts: DataFrame) -> DataFrame:
-    """The bytes behind each run of suffixes, cut from the whole texts."""
+    """The bytes behind the runs of suffixes that begin at ``starts``, cut from the whole texts."""
     def scan(batches):
-        for batch in batches:
-            names, of, starts, parts = [], [], [], []
-            for doc, text, runs in zip(*(batch.column(c) for c in ("doc_id", "text", "runs"))):
-                data = text.as_py().encode()
-                for run in runs.as_py():
-                    names.append(run["name"])
-                    of.append(doc.as_py())
-                    starts.append(run["start"])
-                    parts.append(data[run["start"]:run["start"] + run["size"] + LENGTH - 1])
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(of, pa.int64()), pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
-                                             ["name", "doc", "start", "bytes"])
-
-    return texts.mapInArrow(scan, "name long, doc long, start int, bytes binary")
+        for batch in in_portions(batches, "text"):
+            wanted = batch.column("starts")
+            for row, (doc, tag) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist())):
+                text = batch.column("text")[row].as_py().encode()
+                begins = wanted[row].values.to_numpy()
+                for names, starts, ends in suffix_runs(np.frombuffer(text, np.uint8)):
+                    # a text that shares its doc_id may be asked for places where none of its runs begins
+                    chosen = np.isin(starts, begins, kind="table")
+                    yield from _cut(text, doc, tag, names[chosen], starts[chosen], ends[chosen])
+
+    def _cut(text, doc, tag, names, starts, ends):
+        for low in range(0, len(names), ROWS):
+            some = slice(low, low + ROWS)
+            parts = [text[a:b] for a, b in zip(starts[some].tolist(), (ends[some] + LENGTH - 1).tolist())]
+            yield names[some], np.full(len(parts), doc), np.full(len(parts), tag), starts[some], parts
+
+    fields = {"name": pa.int64(), "doc": pa.int64(), "tag": pa.int64(), "start": pa.int32(), "bytes": pa.binary()}
+    return texts.mapInArrow(lambda batches: _in_lots(scan(batches), fields), "name long, doc long, tag long, start int, bytes binary")
+
+
+def deal_frequent(contexts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``contexts`` with a ``part``, so that a name of ``frequent`` is worked on by PARTS tasks.
+
+    Every part also gets each different context of the name once, with its
+    smallest document, so it sees all strings that smaller documents hold.
+    Equal contexts fold together before they are shuffled.
+    """
+    of_frequent = save(contexts.join(frequent, "name", "left_semi"))
+    shown = of_frequent.groupBy("name", "bytes").agg(F.min("doc").alias("doc"))
+    columns = ["name", "part", "doc", "tag", "start", "bytes"]
+    return (contexts.join(frequent, "name", "left_anti").withColumn("part", F.lit(0)).select(*columns)
+            .unionByName(of_frequent.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int")).select(*columns))
+            .unionByName(shown.withColumns({"part": F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))), "tag": F.lit(0).cast("long"), "start": F.lit(-1)})
+                         .select(*columns)))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -144,34 +200,44 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` holds the bytes not covered by any LENGTH-byte string that also
     starts in a document with a smaller ``doc_id``. Strings are judged on the
     texts as given, matches never cross documents, and repeats within one
-    document stay. A null text is empty. Rows that repeat a ``doc_id`` are cut
-    alike, so their texts must agree; a row without ``doc_id`` has no place in
-    the order and is left whole. Other columns of ``docs`` are ignored.
+    document stay. A null text is empty. Rows that share a ``doc_id``, with equal
+    texts or not, are never cut for each other; a row without ``doc_id`` has no
+    place in the order and is left whole. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     named = docs.where("doc_id is not null")
     of_name = Window.partitionBy("name")
-    runs = save(named_runs(named).withColumn("low", F.min("doc").over(of_name)).withColumn("high", F.max("doc").over(of_name))
-                .where("low < high").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("name", "start", "size")).alias("runs")))
-    contexts = _contexts(named.join(runs, "doc_id").select("doc_id", "text", "runs")).repartition("name").sortWithinPartitions("name", "doc")
-    spans = save(repeated_parts(contexts).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    shared = (named_runs(named).withColumns({"low": F.min("doc").over(of_name), "high": F.max("doc").over(of_name), "times": F.count("*").over(of_name)})
+              .where("low < high"))
+    runs = save(shared.groupBy(F.col("doc").alias("doc_id")).agg(
+        F.collect_list("start").alias("starts"), F.collect_set(F.when(F.col("times") > FREQUENT, F.col("name"))).alias("frequent")))
+    # only texts that share a doc_id need a tag to tell them apart
+    reused = named.groupBy("doc_id").agg((F.count("*") > 1).alias("reused"))
+    tag = F.when(F.col("reused"), F.xxhash64("text")).otherwise(F.lit(0))
+    contexts = _contexts(named.join(runs.join(reused, "doc_id").select("doc_id", "starts", "reused"), "doc_id").select("doc_id", tag.alias("tag"), "text", "starts"))
+    frequent = save(runs.select(F.explode("frequent").alias("name")).distinct())
+    dealt = contexts.withColumn("part", F.lit(0)) if frequent.isEmpty() else deal_frequent(contexts, frequent)
+    sorted_ = dealt.repartition("name", "part").sortWithinPartitions("name", "part", "doc")
+    spans = save(repeated_parts(sorted_).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("tag", "start", "end")).alias("spans")))
 
     def cut(batches):
-        for batch in batches:
+        for batch in in_portions(batches, "text"):
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
+            for text, tag, spans in zip(*(batch.column(c) for c in ("text", "tag", "spans"))):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                depth = np.zeros(len(data) + 1, np.int64)
-                for span in spans.as_py() or ():
-                    depth[span["start"]] += 1
-                    depth[span["end"]] -= 1
+                depth = np.zeros(len(data) + 1, np.int32)
+                if spans.is_valid:
+                    tags, starts, ends = (spans.values.field(c).to_numpy() for c in ("tag", "start", "end"))
+                    own = (tags == 0) | (tags == tag.as_py())
+                    np.add.at(depth, starts[own], 1)
+                    np.add.at(depth, ends[own], -1)
                 gone = np.cumsum(depth[:-1]) > 0
                 rows.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), data[~gone].tobytes()))
             sizes, removed, runs_, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs_, pa.int64()),
                                               pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return docs.join(spans, "doc_id", "left").select("doc_id", "text", F.xxhash64("text").alias("tag"), "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -29,13 +29,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def in_portions(batches, column: str):
-    """The rows of ``batches`` in portions with about PORTION bytes of ``column``, so memory follows that and not the batch."""
+def in_portions(batches, column: str, size: int = PORTION):
+    """The rows of ``batches`` in portions with about ``size`` bytes of ``column``, so memory follows that and not the batch."""
     for batch in batches:
         total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(total):
-            end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + PORTION, side="right")))
+            end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + size, side="right")))
             yield batch.slice(start, end - start)
             start = end
 
