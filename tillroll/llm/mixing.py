@@ -5,7 +5,7 @@ from labelled documents turns the letter groups of a text into a posterior over
 the domains. Every document then gets a rate, the number of times it should
 appear, such that the expected tokens of each domain meet its target. Rates are
 never below one, so no document is lost, and otherwise as close to one as the
-targets allow. They are fitted by projected least squares; each step is one
+targets allow. They are fitted by least squares with projected gradient steps; each is one
 aggregation over all documents and moves only one number per domain.
 """
 
@@ -27,7 +27,9 @@ LETTERS = ("th", "wh", "ch", "ei", "ou", "que", "é", "è", "ü", "ä", "ó", "
 LEVELS = 12
 # weight of staying near a rate of one, which makes the fit unique
 EVEN = 1e-6
-STEPS = 50
+STEPS = 200
+# the shares are met when none is further from its target
+CLOSE = 1e-5
 
 
 def token_count(text: str = "text") -> Column:
@@ -73,50 +75,49 @@ def _times(posterior: Column, weights: list[float]) -> Column:
 def fit_rates(mass: DataFrame, targets: list[float], steps: int = STEPS) -> list[float]:
     """One pull per domain, from which ``rate`` follows. ``mass`` has ``tokens`` and ``posterior``.
 
-    Minimises the squared distance of all rates from one, weighted by tokens,
-    where every rate is at least one and the shares of the tokens are the
-    targets. The total is free: it grows until the shares are met. Targets that
-    no repetition can reach are approached. A domain without any tokens is left
-    out. The pulls are the multipliers of the shares, found by Newton's method.
+    Least squares by projected gradient: what counts is the squared distance of
+    the domains' shares from their targets. Each step moves all rates down its
+    slope, from one on, and measures the next slope with those below one held
+    at one. As a rate's slope depends on the posterior alone, the moves of all
+    steps add up to one pull per domain. The total is free: it grows until the shares are
+    met. Targets that no repetition can reach are approached. A domain without
+    any tokens is left out.
     """
     n = len(targets)
-    have = np.array([float(s or 0) for s in mass.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k]) for k in range(n)]).first()])
-    whole = have.sum()
+    posterior = F.col("posterior")
+    pairs = [(k, m) for k in range(n) for m in range(k, n)]
+    sums = [float(s or 0) for s in mass.agg(*[F.sum(F.col("tokens") * posterior[k]) for k in range(n)],
+                                            *[F.sum(F.col("tokens") * posterior[k] * posterior[m]) for k, m in pairs]).first()]
+    have, whole = np.array(sums[:n]), sum(sums[:n])
     aimed = (have > 1e-6 * whole) & (np.array(targets) > 0)
     if not aimed.any():
         return [0.0] * n
     shares = np.where(aimed, targets, 0) / np.sum(targets, where=aimed)
     # a document's tokens by domain, less what the shares give each domain of them
     excess = np.diag(aimed.astype(float)) - np.outer(shares, aimed)
-
-    def measure(multipliers: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Value, slope and curvature of what the multipliers minimise."""
-        posterior, more = F.col("posterior"), F.col("rate") - 1
-        pairs = [(k, m) for k in range(n) for m in range(k, n)]
-        repeated = F.when(F.col("rate") > 1, F.col("tokens")).otherwise(0)
-        row = mass.withColumn("rate", rate(posterior, list(multipliers @ excess))).agg(
-            F.sum(F.col("tokens") * more * more), *[F.sum(F.col("tokens") * more * posterior[k]) for k in range(n)],
-            *[F.sum(repeated * posterior[k] * posterior[m]) for k, m in pairs]).first()
-        sums, products = np.array(row, float) / whole, np.zeros((n, n))
-        for (k, m), value in zip(pairs, sums[n + 1:]):
-            products[k, m] = products[m, k] = value
-        return (sums[0] / 2 + multipliers @ excess @ have / whole + EVEN / 2 * multipliers @ multipliers,
-                excess @ (have / whole + sums[1:n + 1]) + EVEN * multipliers,
-                excess @ products @ excess.T + EVEN * np.eye(n))
-
-    at = -excess @ have / whole
-    value, slope, curvature = measure(at)
-    step = np.linalg.solve(curvature, -slope)
+    products = np.zeros((n, n))
+    for (k, m), value in zip(pairs, sums[n:]):
+        products[k, m] = products[m, k] = value / whole
+    # distances are measured so that a step of one is never too long
+    scale = np.linalg.inv(excess @ products @ excess.T + EVEN * np.eye(n))
+
+    def slope(moves: np.ndarray) -> np.ndarray:
+        more = rate(posterior, list(moves @ excess)) - 1
+        row = mass.agg(*[F.sum(F.col("tokens") * more * posterior[k]) for k in range(n)]).first()
+        return excess @ (have + np.array(row, float)) / whole + EVEN * moves
+
+    moves = ahead = np.zeros(n)
+    momentum = 1.0
     for _ in range(steps):
-        if np.abs(slope).max() < 1e-7:
+        down = slope(ahead)
+        if np.abs(down).max() < CLOSE:
             break
-        now = measure(at + step)
-        if now[0] <= value + 1e-4 * slope @ step:
-            at, (value, slope, curvature) = at + step, now
-            step = np.linalg.solve(curvature, -slope)
-        else:
-            step = step / 4
-    return [float(w) for w in at @ excess]
+        after = ahead - scale @ down
+        # momentum is given up where it leads uphill
+        before = 1.0 if down @ (after - moves) > 0 else momentum
+        momentum = (1 + math.sqrt(1 + 4 * before * before)) / 2
+        ahead, moves = after + (before - 1) / momentum * (after - moves), after
+    return [float(w) for w in ahead @ excess]
 
 
 def rate(posterior: Column, pulls: list[float]) -> Column:
