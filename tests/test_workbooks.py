@@ -103,3 +103,24 @@ def test_unusable_workbooks_are_set_aside(spark, warehouse_root):
 def test_damaged_content_raises():
     with pytest.raises(workbooks.UnusableWorkbook):
         next(workbooks.workbook_lines(b"PK made up for the test"))
+
+
+def test_rows_in_the_usual_form_need_no_tree_and_others_follow_them(monkeypatch):
+    # made-up lines for the test: the usual form, then a comment, a character reference and a row in the usual form again
+    row = lambda n, text: (f'<row r="{n}" spans="1:8" ht="15.5"><c r="C{n}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+                           f'<c r="D{n}" s="3"/><c r="E{n}" s="1"><v>{n}</v></c><c r="F{n}" t="s"><v>0</v></c></row>')
+    names = "".join(f'<c r="{letter}1" t="inlineStr"><is><t>{name}</t></is></c>' for letter, name in zip(
+        "ABCDEFGH", ["Price", "InvoiceDate", "Invoice", "StockCode", "Description", "Quantity", "Customer ID", "Country"]))
+    usual = f'<row r="1">{names}</row>' + row(2, "a &amp;lt; &quot;b&quot;") + row(5, " c ")
+    line = lambda n, text: (n, text, None, str(n), "UK", None, None, None, None)
+    expected = [line(2, 'a &lt; "b"'), line(5, " c ")]
+    odd = usual + row(6, "d<!-- </row> -->") + row(7, "&#233;") + row(9, "f")
+    assert list(workbooks.workbook_lines(_workbook(["UK"], odd))) == expected + [line(6, "d"), line(7, "é"), line(9, "f")]
+    assert list(workbooks.workbook_lines(_workbook(["UK"], usual + row(6, "&#233;")))) == expected + [line(6, "é")]
+    # many rows cross the blocks that are taken at a time, with and without the patterns
+    many = "".join(row(n, f"text {n}") for n in range(6, 6000))
+    whole = expected + [line(n, f"text {n}") for n in range(6, 6000)]
+    assert list(workbooks.workbook_lines(_workbook(["UK"], usual.replace("&amp;", "&#38;") + many))) == whole
+    elements = workbooks._elements
+    monkeypatch.setattr(workbooks, "_elements", lambda book, part, *path: elements(book, part, *path) if path == ("si",) else 1 / 0)
+    assert list(workbooks.workbook_lines(_workbook(["UK"], usual + many))) == whole
