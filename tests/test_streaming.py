@@ -71,6 +71,26 @@ def test_split_deliveries_and_stopped_batches_count_once(spark, monkeypatch):
     assert lines_after(newer, 2) == [(1, 14.0)]
 
 
+def test_a_batch_writes_only_its_own_invoices_and_updates_touched_days(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    monkeypatch.setattr(activity, "PARTS", 2)
+    # made-up deliveries: 20 invoices on one day, then one invoice at a time on another day, the last replaced by nothing sold
+    batches = [[_row("a.xlsx", n, D1, str(n), "1", "2.00", 3) for n in range(2, 22)],
+               [_row("b.xlsx", 2, D1, "90", "1", "5.00", 4)], [_row("c.xlsx", 2, D1, "91", "1", "1.00", 4, "102")],
+               [_row("c.xlsx", 2, D2, "91", "0", "1.00", 4, "102")]]
+    written, daily = [], []
+    for batch_id, batch in enumerate(batches):
+        activity.apply_batch(spark, root, spark.createDataFrame(batch, INVOICE_LINES), batch_id)
+        marker = activity._current_tables(activity.Warehouse(spark, root))[activity.DAY_INVOICES]
+        written.append(spark.read.parquet(f"{root}/{marker['name']}/{marker['version']}").count())
+        daily.append({r["date_only"].day: (r["revenue"], r["lines"], r["invoices"]) for r in activity.read_daily_revenue(spark, root).collect()})
+    # the third part makes one table of all again
+    assert written == [20, 1, 22, 1]
+    assert daily == [{3: (40.0, 20, 20)}, {3: (40.0, 20, 20), 4: (5.0, 1, 1)}, {3: (40.0, 20, 20), 4: (6.0, 2, 2)},
+                     {3: (40.0, 20, 20), 4: (5.0, 1, 1)}]
+    assert [r["customer_id"] for r in activity.read_customer_activity(spark, root).collect()] == [101]
+
+
 def test_stream_over_landed_table_matches_reference_sql(spark, data_dir):
     import sys
     sys.path.insert(0, __import__("os").path.dirname(__file__))

@@ -11,13 +11,15 @@ Streaming; each micro-batch is merged with ``foreachBatch``:
 3. The rows that become current are written as the batch's own version of
    ``stream_lines``; the rows they replace are read back only from the
    versions that hold them.
-4. Net contributions (+ new rows, − replaced rows) are merged into two
-   invoice-grain tables in exact decimals: ``stream_day_invoices`` (day,
-   invoice) and ``stream_customer_invoices`` (customer, invoice, invoice
-   time). Daily revenue and customer activity are derived from these.
-
-A batch therefore costs its own rows, the rows it replaces and the
-invoice-grain tables, not a pass over every line ever landed. All tables of a
+4. Net contributions (+ new rows, − replaced rows) are added as further rows
+   of two invoice-grain tables in exact decimals: ``stream_day_invoices``
+   (day, invoice) and ``stream_customer_invoices`` (customer, invoice, invoice
+   time). From these, the days and customers that the batch touched are worked
+   out again; the others stay as they are.
+
+A batch therefore shuffles and writes its own rows, the rows it replaces and
+what is known of the days and customers it touches, not every line or invoice
+ever landed. All tables of a
 batch become current together, when the one marker of ``stream_state`` is
 written. A batch stopped before that is replayed from the previous state, and
 one stopped after it is skipped: restarts are exactly-once.
@@ -44,6 +46,8 @@ CUSTOMER_INVOICES = "stream_customer_invoices"
 DAILY = "streaming_daily_revenue"
 CUSTOMERS = "streaming_customer_activity"
 AMOUNT = "decimal(38,12)"
+# an invoice-grain table of more parts than this is summed up and written as one again
+PARTS = 50
 
 
 def line_contributions(rows: DataFrame) -> DataFrame:
@@ -61,13 +65,30 @@ def newest_in_batch(batch: DataFrame) -> DataFrame:
             .select(*INVOICE_LINES.fieldNames()).distinct())
 
 
-def _merge_net(old: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Add signed deltas to a net table and drop keys whose line count reaches zero."""
-    both = delta if old is None else old.unionByName(delta)
-    return (both.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").cast(AMOUNT).alias("amount"))
+def _net(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed contributions summed by key, without keys whose line count is zero."""
+    return (parts.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").cast(AMOUNT).alias("amount"))
             .where(F.col("lines") != 0))
 
 
+def _stage_contributions(wh: Warehouse, before: dict | None, name: str, delta: DataFrame, keys: list[str], tag: str) -> tuple[dict, DataFrame]:
+    """Write a batch's contributions as further rows of the table ``before``; returns its marker and those rows."""
+    added = wh.stage(name, delta.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").cast(AMOUNT).alias("amount")),
+                     tag=tag, count=False)
+    earlier = [*(before.get("earlier") or []), before["version"]] if before else []
+    staged = added | {"earlier": earlier}
+    if len(earlier) >= PARTS:
+        staged = wh.stage(name, _net(wh.read_staged(staged), keys), tag=tag, count=False)
+    return staged, wh.read_staged(added)
+
+
+def _updated(old: DataFrame | None, invoices: DataFrame, added: DataFrame, key: str, keys: list[str], summed_up) -> DataFrame:
+    """The table ``old`` with the rows of every ``key`` in ``added`` summed up again from ``invoices``."""
+    touched = added.select(key).distinct()
+    again = summed_up(_net(invoices.join(touched, key, "left_semi"), keys))
+    return again if old is None else old.join(touched, key, "left_anti").unionByName(again)
+
+
 def daily_revenue(day_invoices: DataFrame) -> DataFrame:
     live = day_invoices.where(F.col("date_only").isNotNull())
     return live.groupBy("date_only").agg(F.sum("amount").alias("revenue"), F.sum("lines").alias("lines"),
@@ -86,11 +107,9 @@ def _batch_done(wh: Warehouse, batch_id: int) -> bool:
     return marker is not None and marker["version"].endswith(f"-b{batch_id:012d}")
 
 
-def _current_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The stream's tables as the last complete batch left them, by name."""
-    if not wh.exists(STATE):
-        return {}
-    return {row["name"]: wh.read_staged(row.asDict()) for row in wh.read(STATE).collect()}
+def _current_tables(wh: Warehouse) -> dict[str, dict]:
+    """Markers of the stream's tables as the last complete batch left them, by name."""
+    return {row["name"]: row.asDict() for row in wh.read(STATE).collect()} if wh.exists(STATE) else {}
 
 
 def _lines_of(wh: Warehouse, held: DataFrame) -> DataFrame | None:
@@ -108,8 +127,8 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     if _batch_done(wh, batch_id):
         return
     tag = f"b{batch_id:012d}"
-    tables = _current_tables(wh)
-    files = tables.get(FILES)
+    markers = _current_tables(wh)
+    files, daily, customers = (wh.read_staged(markers[name]) if name in markers else None for name in (FILES, DAILY, CUSTOMERS))
     if files is None:
         files = spark.createDataFrame([], "source_file string, loaded_at timestamp, version string")
     incoming = newest_in_batch(batch).persist()
@@ -134,17 +153,16 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
             "date_only", "invoice", "customer_id", "invoicedate",
             F.col("sign").cast("long").alias("lines"), (F.col("amount") * F.col("sign")).cast(AMOUNT).alias("amount"))
         day_keys, customer_keys = ["date_only", "invoice"], ["customer_id", "invoice", "invoicedate"]
-        days = wh.stage(DAY_INVOICES, _merge_net(tables.get(DAY_INVOICES), delta.select(*day_keys, "lines", "amount"), day_keys),
-                        tag=tag, count=False)
-        custs = wh.stage(CUSTOMER_INVOICES, _merge_net(tables.get(CUSTOMER_INVOICES),
-                                                       delta.select(*customer_keys, "lines", "amount"), customer_keys),
-                         tag=tag, count=False)
+        days, new_days = _stage_contributions(wh, markers.get(DAY_INVOICES), DAY_INVOICES, delta, day_keys, tag)
+        custs, new_custs = _stage_contributions(wh, markers.get(CUSTOMER_INVOICES), CUSTOMER_INVOICES, delta, customer_keys, tag)
         kept = files.join(accepted.where("not continued"), "source_file", "left_anti")
         files_now = kept.unionByName(accepted.select("source_file", "loaded_at", F.lit(lines["version"]).alias("version")))
         written = [days, custs, wh.stage(FILES, files_now, tag=tag, count=False),
-                   wh.stage(DAILY, daily_revenue(wh.read_staged(days)), tag=tag, count=False),
-                   wh.stage(CUSTOMERS, customer_activity(wh.read_staged(custs)), tag=tag, count=False)]
-        state = spark.createDataFrame([(t["name"], t["version"], t["fmt"]) for t in written], "name string, version string, fmt string")
+                   wh.stage(DAILY, _updated(daily, wh.read_staged(days), new_days, "date_only", day_keys, daily_revenue), tag=tag, count=False),
+                   wh.stage(CUSTOMERS, _updated(customers, wh.read_staged(custs), new_custs, "customer_id", customer_keys, customer_activity),
+                            tag=tag, count=False)]
+        state = spark.createDataFrame([(t["name"], t["version"], t["fmt"], t.get("earlier")) for t in written],
+                                      "name string, version string, fmt string, earlier array<string>")
         wh.commit(wh.stage(STATE, state.coalesce(1), tag=tag, count=False))
     finally:
         accepted.unpersist()
@@ -165,13 +183,18 @@ def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
             .start())
 
 
+def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return wh.read_staged(_current_tables(wh)[name])
+
+
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _current_tables(Warehouse(spark, root))[DAILY].select(
+    return _read(spark, root, DAILY).select(
         "date_only", F.col("revenue").cast("double").alias("revenue"), F.col("lines").cast("long").alias("lines"),
         F.col("invoices").cast("long").alias("invoices"))
 
 
 def read_customer_activity(spark: SparkSession, root: str) -> DataFrame:
-    return _current_tables(Warehouse(spark, root))[CUSTOMERS].select(
+    return _read(spark, root, CUSTOMERS).select(
         "customer_id", "first_purchase_at", "last_purchase_at", F.col("lines").cast("long").alias("lines"),
         F.col("invoices").cast("long").alias("invoices"), F.col("spend").cast("double").alias("spend"))
