@@ -143,3 +143,21 @@ def test_rules_by_quarter_use_its_baskets_alone(spark, data_dir):
             both = sum(s.issuperset(r.antecedents + r.consequents) for s in sets)
             assert both * 100 >= len(sets) and both * 2 >= a
             assert (r.support, r.confidence, r.lift) == pytest.approx((both / len(sets), both / a, both * len(sets) / (a * c)))
+
+
+def test_groups_are_mined_at_the_same_time(spark, monkeypatch):
+    from threading import Barrier
+
+    mine, together = basket.frequent_itemsets, Barrier(2, timeout=60)
+
+    def waits_for_another(*args, **options):
+        together.wait()
+        return mine(*args, **options)
+
+    monkeypatch.setattr(basket, "frequent_itemsets", waits_for_another)
+    # made-up baskets for the test: cups and plates go together in one group only
+    rows = [("a", ["CUP", "PLATE"])] * 3 + [("a", ["JUG"])] * 2 + [("b", ["CUP"])] * 3 + [("b", ["PLATE"])] * 2
+    baskets = spark.createDataFrame(rows, "place string, items array<string>").persist()
+    rules = basket.grouped_strong_rules(baskets, "place", min_baskets=5).collect()
+    assert sorted((r["place"], r["antecedents"], r["consequents"], r["confidence"]) for r in rules) == [
+        ("a", ["CUP"], ["PLATE"], 1.0), ("a", ["PLATE"], ["CUP"], 1.0)]
