@@ -91,6 +91,18 @@ def test_a_batch_writes_only_its_own_invoices_and_updates_touched_days(spark, mo
     assert [r["customer_id"] for r in activity.read_customer_activity(spark, root).collect()] == [101]
 
 
+def test_a_batch_keeps_no_whole_lines_in_memory(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    frame = type(spark.range(0))
+    persist, held = frame.persist, []
+    monkeypatch.setattr(frame, "persist", lambda self, *level: held.extend(self.columns) or persist(self, *level))
+    # made-up delivery: one line twice, as a landing retry leaves it, and an older delivery of the same file
+    rows = [_row("a.xlsx", 2, D2, "1", "2", "1.50", 3)] * 2 + [_row("a.xlsx", 3, D1, "1", "9", "1.50", 3)]
+    activity.apply_batch(spark, root, spark.createDataFrame(rows, INVOICE_LINES), 0)
+    assert not {"description", "quantity", "price", "invoice"} & set(held)
+    assert [(r["lines"], r["revenue"]) for r in activity.read_daily_revenue(spark, root).collect()] == [(1, 3.0)]
+
+
 def test_stream_over_landed_table_matches_reference_sql(spark, data_dir):
     import sys
     sys.path.insert(0, __import__("os").path.dirname(__file__))

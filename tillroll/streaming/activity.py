@@ -4,6 +4,7 @@ Deliveries arrive as files in a landing folder and are read with Structured
 Streaming; each micro-batch is merged with ``foreachBatch``:
 
 1. Within the batch, each file's newest delivery is kept, retry copies once.
+   Lines are cleaned and cut to what is kept of them before they are shuffled.
 2. ``stream_files`` records, per source file, the delivery that is current and
    the line tables that hold its rows. A newer delivery replaces the current
    one, an older one changes nothing, and further rows of the current one are
@@ -59,12 +60,6 @@ def line_contributions(rows: DataFrame) -> DataFrame:
         "invoicedate", F.to_date("invoicedate").alias("date_only"), amount.cast(AMOUNT).alias("amount"))
 
 
-def newest_in_batch(batch: DataFrame) -> DataFrame:
-    latest = batch.groupBy("source_file").agg(F.max("loaded_at").alias("_latest"))
-    return (batch.join(latest, "source_file").where(F.col("loaded_at") == F.col("_latest"))
-            .select(*INVOICE_LINES.fieldNames()).distinct())
-
-
 def _net(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Signed contributions summed by key, without keys whose line count is zero."""
     return (parts.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").cast(AMOUNT).alias("amount"))
@@ -131,18 +126,18 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     files, daily, customers = (wh.read_staged(markers[name]) if name in markers else None for name in (FILES, DAILY, CUSTOMERS))
     if files is None:
         files = spark.createDataFrame([], "source_file string, loaded_at timestamp, version string")
-    incoming = newest_in_batch(batch).persist()
-    offered = incoming.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+    offered = batch.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
     known = files.select("source_file", F.col("loaded_at").alias("_current")).distinct()
     accepted = (offered.join(known, "source_file", "left")
                 .where(F.col("_current").isNull() | (F.col("loaded_at") >= F.col("_current")))
                 .select("source_file", "loaded_at", F.coalesce(F.col("loaded_at") == F.col("_current"), F.lit(False)).alias("continued"))
                 .persist())
     try:
+        accepted.count()  # with its size known, it is joined to the lines without a shuffle
         held = files.select("source_file", "version").join(accepted, "source_file")
         replaced = _lines_of(wh, held.where("not continued"))
         present = _lines_of(wh, held.where("continued"))
-        new_rows = line_contributions(incoming.join(accepted, "source_file", "left_semi"))
+        new_rows = line_contributions(batch.join(accepted, ["source_file", "loaded_at"], "left_semi")).distinct()
         if present is not None:
             new_rows = new_rows.join(present.select("source_file", "source_row"), ["source_file", "source_row"], "left_anti")
         lines = wh.stage(LINES, new_rows, tag=tag, count=False)
@@ -166,7 +161,6 @@ def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
         wh.commit(wh.stage(STATE, state.coalesce(1), tag=tag, count=False))
     finally:
         accepted.unpersist()
-        incoming.unpersist()
 
 
 def start(spark: SparkSession, landing_dir: str, root: str, checkpoint: str,
