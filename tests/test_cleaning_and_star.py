@@ -7,7 +7,7 @@ import decimal
 
 import pytest
 
-from tillroll.operators import clv, cleaning, cohorts, landing, rfm, star
+from tillroll.operators import clv, cleaning, cohorts, dealing, landing, rfm, star
 from tillroll.schemas import INVOICE_LINES
 
 LOADED = dt.datetime(2011, 2, 7, 3, 0)
@@ -54,6 +54,19 @@ def test_cleaning_audit_counts_first_failed_rule(landed):
                        9: "non_positive_price", 10: "bad_price"}
 
 
+def test_a_large_delivery_is_numbered_and_freed_of_copies_in_parts(spark, monkeypatch):
+    # made-up delivery of 40 lines, each landed twice, with gaps between its rows
+    rows = [("a.xlsx", 3 * i, LOADED, "1", "10A", "MUG", "1", dt.datetime(2011, 1, 3), "2.00", "101.0", "UK") for i in range(40)]
+    monkeypatch.setattr(star, "ROWS_TOGETHER", 10)
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2)
+    current = landing.latest_deliveries(spark.createDataFrame(rows * 2, INVOICE_LINES))
+    typed = cleaning.typed_lines(current).persist()
+    assert typed.rdd.getNumPartitions() == 40
+    numbered = star.number_lines(typed, star.first_sale_ids(typed, 7))
+    assert sorted((r["source_row"], r["sale_id"]) for r in numbered.collect()) == [(3 * i, 7 + i) for i in range(40)]
+    typed.unpersist()
+
+
 def test_star_tables(spark, landed):
     typed = cleaning.typed_lines(landed)
     fact = star.fact_sales(typed).orderBy("sale_id").collect()
