@@ -64,6 +64,7 @@ def test_a_large_delivery_is_numbered_and_freed_of_copies_in_parts(spark, monkey
     assert typed.rdd.getNumPartitions() == 40
     numbered = star.number_lines(typed, star.first_sale_ids(typed, 7))
     assert sorted((r["source_row"], r["sale_id"]) for r in numbered.collect()) == [(3 * i, 7 + i) for i in range(40)]
+    assert [r["copies"] for r in cleaning.duplicate_line_report(typed).collect()] == [40]
     typed.unpersist()
 
 
