@@ -82,3 +82,13 @@ def test_core_jobs_run_without_python_and_prune_their_scans(spark, data_dir):
     scan = [line for line in clean_plan.splitlines() if "invoice_lines" in line][0]
     # the cleaning rules are evaluated at the scan, before the landing shuffle
     assert "RLIKE" in scan or "DataFilters" in scan
+
+
+def test_repair_deals_rows_out_before_it_groups_them(spark):
+    # made-up sales: one invoice of two lines, loaded twice, and one line without an invoice
+    line = "named_struct('invoice_id', '7', 'customer_id', 1L, 'product_id', p, 'invoice_date', DATE'2011-01-03', 'quantity', 1, 'unit_price', 2.00, 'total_amount', 2.00)"
+    fact = spark.sql(f"SELECT id AS sale_id, x.* FROM (SELECT id, {line.replace('p,', 'CAST(id % 2 AS STRING),')} AS x FROM range(4))")
+    fact = fact.unionByName(fact.where("sale_id = 0").selectExpr("9L AS sale_id", "CAST(NULL AS STRING) AS invoice_id", *fact.columns[2:]))
+    repaired = quality.repair_fact_sales(fact)
+    assert sorted(r["sale_id"] for r in repaired.collect()) == [0, 1, 9]
+    assert "REPARTITION_BY_COL" in repaired._jdf.queryExecution().executedPlan().toString()
