@@ -69,7 +69,9 @@ def posteriors(levels: Column, table: tuple[list[float], list[list[float]]]) ->
 
 
 def _times(posterior: Column, weights: list[float]) -> Column:
-    return reduce(Column.__add__, [posterior[k] * float(w) for k, w in enumerate(weights)])
+    """Sum of products. As one array, other weights don't make Spark compile the same query anew."""
+    products = F.zip_with(posterior, F.array(*[F.lit(float(w)) for w in weights]), lambda p, w: p * w)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def fit_rates(mass: DataFrame, targets: list[float], steps: int = STEPS) -> list[float]:
