@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
@@ -65,3 +66,16 @@ def test_alignment_equals_that_of_whole_texts(spark, monkeypatch, run, held_pair
 
 def test_no_documents(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_memory_of_new_words_is_bounded():
+    draw = random.Random(5)
+    words = [" " + "".join(draw.choices("etaoinshrdluéß", k=9)) for _ in range(20_000)]
+    aligner = alignment.WordAligner(*(os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (alignment.BYTE_TOKENIZER, alignment.PIECE_TOKENIZER)))
+    tracemalloc.start()
+    try:
+        aligner.look_up(words)
+        # what is kept of a word, and what aligning a lot of them takes for a while
+        assert tracemalloc.get_traced_memory()[1] < 600 * len(words)
+    finally:
+        tracemalloc.stop()

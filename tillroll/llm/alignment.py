@@ -2,9 +2,8 @@
 
 Both tokenizers start afresh at a space or line feed behind a word, so each
 distinct word is aligned once per worker and a text is put together from its words. Within a
-word, the spans that the tokenizers report are coarse cuts: they end on whole
-characters. Where several tokens share a character, the bytes that each token
-decodes to say where it ends.
+word, the bytes that each token decodes to say where it ends. The spans that
+tokenizers report end on whole characters, which several tokens may share.
 """
 
 from __future__ import annotations
@@ -24,13 +23,15 @@ from tillroll.session import new_run_id
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # the store of aligned words starts afresh beyond so many, which bounds its memory
-STORED_WORDS = 500_000
+STORED_WORDS = 300_000
 # new words go to the tokenizers in lots, whose results are many times their size
-ALIGNED_TOGETHER = 10_000
+ALIGNED_TOGETHER = 2_000
 # texts are worked on in runs of about so many characters
-RUN = 1 << 20
+RUN = 1 << 19
 # links of so many id pairs, the most frequent ones, are counted from a table that every worker holds
 HELD_PAIRS = 1_000_000
+# bytes of text whose results, many times as long, are handed on together
+PORTION = 1 << 19
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -68,15 +69,6 @@ def text_parts(text: str):
         start = end + 1
 
 
-def token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends in bytes, from its span of whole characters and the size of its own bytes.
-
-    A span as long as the token is its place. Any other one covers a character
-    that several tokens share; then the tokens' own bytes decide.
-    """
-    return np.where(ends - begins == sizes, ends, np.cumsum(sizes))
-
-
 class WordAligner:
     """Tokens and links of words by a byte-level tokenizer and a sentence-piece model.
 
@@ -87,6 +79,8 @@ class WordAligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # tasks keep all cores busy as it is
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._bytes = Tokenizer.from_file(byte_file)
         self._bytes.encode_special_tokens = True
         self._pieces = model = SentencePieceProcessor(model_file=piece_file)
@@ -107,8 +101,8 @@ class WordAligner:
         self.slots: dict[str, int] = {}
         self.groups: list[str] = []
         # per word: tokens of both kinds, groups and links, all 0 where the tokens don't spell the word
-        self.counts = np.zeros((0, 4), np.int64)
-        self.starts, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.counts = np.zeros((0, 4), np.int32)
+        self.starts, self.links = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """The slot of each word; slots hold until the next call."""
@@ -120,18 +114,11 @@ class WordAligner:
         return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def _align(self, words: list[str]) -> None:
-        flat = lambda values, width=1: np.fromiter(values, np.int64).reshape(-1, width)
-        encodings = self._bytes.encode_batch(words, add_special_tokens=False)
         # the second tokenizer adds a space by itself, which words behind a line feed don't have
-        spaced = np.fromiter((w[0] == " " for w in words), bool, len(words))
-        pieces = [e.pieces if space else e.pieces[1:] for space, e in zip(
-            spaced.tolist(), self._pieces.encode([w[w[0] == " ":] for w in words], return_type="proto"))]
-        ids = [flat(chain.from_iterable(e.ids for e in encodings))[:, 0]]
-        spans = [flat(chain.from_iterable(chain.from_iterable(e.offsets for e in encodings)), 2)]
-        table = flat((value for found in pieces for p in found for value in (p.id, p.begin, p.end)), 3)
-        ids.append(table[:, 0])
-        spans.append(table[:, 1:])
-        tokens = [np.fromiter(map(len, found), np.int64, len(words)) for found in (encodings, pieces)]
+        found = [[e.ids for e in self._bytes.encode_batch_fast(words, add_special_tokens=False)],
+                 [ids if w[0] == " " else ids[1:] for w, ids in zip(words, self._pieces.encode([w[w[0] == " ":] for w in words], num_threads=1))]]
+        ids = [np.fromiter(chain.from_iterable(f), np.int64) for f in found]
+        tokens = [np.fromiter(map(len, f), np.int64, len(words)) for f in found]
 
         # words that the tokens of both kinds spell lie one behind the other in one stretch of bytes
         data = "".join(words).encode()
@@ -144,19 +131,14 @@ class WordAligner:
         kept = np.flatnonzero(whole)
         for kind in (0, 1):
             mine = np.repeat(whole, tokens[kind])
-            ids[kind], spans[kind], tokens[kind] = ids[kind][mine], spans[kind][mine], tokens[kind][kept]
+            ids[kind], tokens[kind] = ids[kind][mine], tokens[kind][kept]
         bounds = np.append(0, np.cumsum(sizes[kept]))
-        # the first spans count characters, the others bytes behind a leading space
-        code = np.frombuffer("".join([words[k] for k in kept.tolist()]).encode("utf-32-le"), np.uint32)
-        char_bytes = np.append(0, np.cumsum(1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)))
-        spans[0] = char_bytes[spans[0] + np.repeat(np.searchsorted(char_bytes, bounds[:-1]), tokens[0])[:, None]]
-        spans[1] = spans[1] + np.repeat(bounds[:-1] + spaced[kept], tokens[1])[:, None]
-        ends = [token_ends(span[:, 0], span[:, 1], sizes[i]) for span, sizes, i in zip(spans, self._sizes, ids)]
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self._sizes, ids)]
         cuts = np.sort(np.concatenate(ends))
         again = np.append(False, cuts[1:] == cuts[:-1])
         common, cuts = cuts[again], cuts[~again]
-        links = ids[0][np.searchsorted(ends[0], cuts)] << 16 | ids[1][np.searchsorted(ends[1], cuts)]
-        counts = np.zeros((len(words), 4), np.int64)
+        links = (ids[0][np.searchsorted(ends[0], cuts)] << 16 | ids[1][np.searchsorted(ends[1], cuts)]).astype(np.uint32)
+        counts = np.zeros((len(words), 4), np.int32)
         within = lambda places: np.diff(np.searchsorted(places, bounds, side="right"))
         counts[kept] = np.stack([*tokens, within(common), within(cuts)], 1)
 
@@ -171,13 +153,13 @@ class WordAligner:
         self.groups += [texts.get(k, "") for k in range(len(words))]
 
         self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
-        self.starts = np.append(self.starts, len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3])
+        self.starts = np.append(self.starts, len(self.links) + np.cumsum(counts[:, 3], dtype=np.int64) - counts[:, 3])
         self.counts, self.links = np.concatenate([self.counts, counts]), np.append(self.links, links)
 
     def links_of(self, slots: np.ndarray) -> np.ndarray:
         """The links of the given words, one behind the other."""
         lengths = self.counts[slots, 3]
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int64)
         return self.links[np.repeat(self.starts[slots] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
     def runs(self, texts: list[str | None]):
@@ -222,14 +204,14 @@ def token_links(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
 
     def scan(batches):
         aligner = _aligner(*files, job)
-        for batch in in_portions(batches, "text"):
+        for batch in in_portions(batches, "text", PORTION):
             totals = np.zeros((batch.num_rows, 4), np.int64)
             groups, links = [[[] for _ in range(batch.num_rows)] for _ in range(2)]
             for numbers, slots in aligner.runs(batch.column("text").to_pylist()):
                 edges = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])) if len(numbers) else numbers
                 of_text = aligner.counts[slots]
                 figures = np.add.reduceat(of_text, edges) if len(edges) else of_text
-                found = np.split(aligner.links_of(slots).astype("<u4"), np.cumsum(figures[:, 3])[:-1])
+                found = np.split(aligner.links_of(slots), np.cumsum(figures[:, 3])[:-1])
                 spelled = [aligner.groups[s] for s in slots.tolist()]
                 for k, (number, i, j) in enumerate(zip(numbers[edges].tolist(), edges.tolist(), [*edges[1:].tolist(), len(slots)])):
                     totals[number] += figures[k]
