@@ -67,6 +67,21 @@ def test_forecast_sums_customers_and_refits_resamples(spark):
     assert got == pytest.approx(expected, rel=1e-3)
 
 
+def test_refits_ask_for_few_likelihoods(spark, monkeypatch):
+    repeat = spark.createDataFrame(drawn_customers(600), SCHEMA).where("x > 0")
+    start = np.array([*clv.bgnbd_fit(repeat).params.values(), *clv.gamma_gamma_fit(repeat).params.values()])
+    asked, sums = [], clv.partition_sums
+
+    def counted(customers, partial, points):
+        asked.append(sum(map(len, points.values())))
+        return sums(customers, partial, points)
+
+    monkeypatch.setattr(clv, "partition_sums", counted)
+    forecast._refit(repeat.selectExpr("xxhash64(customer_id) as key", "x", "t_x", "T", "m"), start, 20)
+    # each reads all customers; there are 20 refits of two models
+    assert sum(asked) < 12 * 40
+
+
 def test_forecast_without_repeat_customers_is_zero(spark):
     for rows in ([], [(1, 0, 0, 50, 0.0)]):
         found = forecast.revenue_forecast(spark.createDataFrame(rows, SCHEMA)).collect()

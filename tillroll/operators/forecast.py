@@ -29,28 +29,79 @@ STEPS = (2.0, 1.0, 0.5, 0.125, 1 / 64, 1 / 2048)
 CELLS_PER_PARTITION = 20_000
 
 
+# a refit ends when a further step promises a smaller gain in log-likelihood: about a thousandth of a standard error
+SMALL_GAIN = 1e-6
+MOST_STEPS = 20
+
+
+def _slopes(batch: pd.DataFrame, weights, points: dict) -> np.ndarray:
+    """Likelihoods and slopes of both models for all points; keys are (model, resample)."""
+    x, t_x, age, m = (batch[c].to_numpy(float) for c in ("x", "t_x", "T", "m"))
+    spent, parts, drawn = m > 0, [], None
+    for (model, draw), thetas in points.items():
+        if draw != drawn:
+            w, drawn = weights(batch, draw), draw
+        for theta in thetas:
+            parts.append(resampling.spend_likelihood(theta, x[spent], m[spent], w[spent]) if model
+                         else resampling.purchase_likelihood(theta, x, t_x, age, w))
+    return np.concatenate(parts)
+
+
+def _spreads(customers: DataFrame, start: np.ndarray, width: float = 1e-4) -> list[np.ndarray | None]:
+    """Per model the inverse curvature of its log-likelihood around its fit, or None where that is no peak."""
+    fits = [np.log(start[:4]), np.log(start[4:])]
+    points = {(model, 0): np.exp(np.concatenate([phi + width * np.eye(len(phi)), phi - width * np.eye(len(phi))])) for model, phi in enumerate(fits)}
+    found = clv.partition_sums(customers, lambda batch, points: _slopes(batch, lambda batch, _: np.ones(len(batch)), points), points)
+    spreads, at = [], 0
+    for thetas in points.values():
+        n = thetas.shape[1]
+        slopes = found[at:at + 2 * n * (n + 1)].reshape(2 * n, n + 1)[:, 1:] * thetas
+        at += 2 * n * (n + 1)
+        curvature = (slopes[n:] - slopes[:n]) / (2 * width)
+        curvature = (curvature + curvature.T) / 2
+        peak = np.isfinite(curvature).all() and np.linalg.eigvalsh(curvature)[0] > 0
+        spreads.append(np.linalg.inv(curvature) if peak else None)
+    return spreads
+
+
+def _search(phi: np.ndarray, spread: np.ndarray | None):
+    """A search like ``clv.ascent`` that starts close to the peak, with the curvature there known.
+
+    Whole steps then nearly always do, one point each. Where one doesn't rise,
+    the search goes on with many lengths at a time.
+    """
+    if spread is not None:
+        (height, slope), = yield [phi]
+        for step in range(MOST_STEPS):
+            move = spread @ slope
+            if not np.isfinite(height) or not move @ slope >= 0:
+                break
+            if move @ slope < 2 * SMALL_GAIN:
+                return phi, height, True, step
+            (higher, following), = yield [phi + move]
+            if not higher > height or np.abs(phi + move).max() > clv.LOG_BOUND:
+                break
+            bend = slope - following
+            if (along := float(move @ bend)) > 0:
+                turn = np.eye(len(phi)) - np.outer(move, bend) / along
+                spread = turn @ spread @ turn.T + np.outer(move, move) / along
+            phi, height, slope = phi + move, higher, following
+    return (yield from clv.ascent(phi, tol=1e-10, steps=STEPS))
+
+
 def _refit(customers: DataFrame, start: np.ndarray, draws: int) -> np.ndarray:
     """Parameters (r, alpha, a, b, p, q, gamma) of both models, one row per resample."""
-    searches = {(model, draw): clv.ascent(np.log(start[:4] if model == 0 else start[4:]), tol=1e-10, steps=STEPS)
+    spreads = _spreads(customers, start)
+    searches = {(model, draw): _search(np.log(start[:4] if model == 0 else start[4:]), spreads[model])
                 for draw in range(draws) for model in (0, 1)}
     asked = {key: next(search) for key, search in searches.items()}
+    drawn = lambda batch, draw: resampling.draw_weights(batch["key"].to_numpy().view(np.uint64), draw)
     fitted = np.zeros((draws, 7))
     converged = 0
     while asked:
         points = {key: np.exp(np.array(found)) for key, found in asked.items()}
 
-        def sums(batch: pd.DataFrame, points: dict) -> np.ndarray:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            x, t_x, age, m = (batch[c].to_numpy(float) for c in ("x", "t_x", "T", "m"))
-            spent, parts = m > 0, []
-            for (model, draw), thetas in points.items():
-                w = resampling.draw_weights(keys, draw)
-                for theta in thetas:
-                    parts.append(resampling.spend_likelihood(theta, x[spent], m[spent], w[spent]) if model
-                                 else resampling.purchase_likelihood(theta, x, t_x, age, w))
-            return np.concatenate(parts)
-
-        found, at = clv.partition_sums(customers, sums, points), 0
+        found, at = clv.partition_sums(customers, lambda batch, points: _slopes(batch, drawn, points), points), 0
         for key, thetas in points.items():
             rows = found[at:at + thetas.shape[0] * (thetas.shape[1] + 1)].reshape(len(thetas), -1)
             at += rows.size
@@ -69,25 +120,30 @@ def _revenue(customers: DataFrame, parameters: np.ndarray, months: int, discount
     """Discounted revenue of all customers up to each month, one row per parameter vector.
 
     Expected spend is linear in a customer's mean spend, so customers with the
-    same purchase history are valued together.
+    same purchase history are valued together. The day of the last purchase
+    only says how likely they are still active; what they buy then is worked
+    out once for all such days.
     """
     cells = customers.groupBy("x", "t_x", "T").agg(F.count("*").alias("n"), F.sum("m").alias("m"))
     tasks = max(customers.sparkSession.sparkContext.defaultParallelism, -(-cells.count() // CELLS_PER_PARTITION))
 
     def value(batch: pd.DataFrame, parameters: np.ndarray) -> np.ndarray:
         x, t_x, age, n, m = (batch[c].to_numpy(float) for c in ("x", "t_x", "T", "n", "m"))
-        ahead = np.repeat(np.arange(1, months + 1), len(x))
+        (of_x, of_age), kind = np.unique([x, age], axis=1, return_inverse=True)
+        kind = kind.ravel()
+        ahead = np.repeat(np.arange(1, months + 1), len(of_x))
         parts = []
         for r, alpha, a, b, p, q, g in parameters:
-            bought = special.bgnbd_expected(*(np.tile(v, months) for v in (x, t_x, age)), 30.0 * ahead, r, alpha, a, b)
+            bought = special.expected_if_active(np.tile(of_x, months), np.tile(of_age, months), 30.0 * ahead, r, alpha, a, b)
             each = np.diff(bought.reshape(months, -1), axis=0, prepend=0.0)
             # customers whose spend has no mean add nothing
             share = p * x + q - 1
             spend = np.where(share > 0, p * (n * g + x * m) / np.where(share > 0, share, 1.0), 0.0)
+            spend = np.bincount(kind, spend / (1.0 + special.dropout_odds(x, t_x, age, r, alpha, a, b)), len(of_x))
             parts.append(np.cumsum(each @ spend / (1 + discount) ** np.arange(1, months + 1)))
         return np.concatenate(parts)
 
-    return clv.partition_sums(cells.repartition(tasks), value, parameters).reshape(len(parameters), months)
+    return clv.partition_sums(cells.repartition(tasks, "x", "T").sortWithinPartitions("x", "T"), value, parameters).reshape(len(parameters), months)
 
 
 def revenue_forecast(summary: DataFrame, months: int = 12, discount: float = 0.01, draws: int = DRAWS) -> DataFrame:
