@@ -143,8 +143,8 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
     Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = save(shingled(docs, common_shingles(docs), per_100))
-    named = found.where("n_shingles > 0 and doc_id is not null")
+    leading = Saved(shingled(docs, common_shingles(docs), per_100))
+    named = leading.df.where("n_shingles > 0 and doc_id is not null")
     classes = save(named.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
 
     # one row per distinct set and leading shingle; only shingles in several sets matter
@@ -156,6 +156,9 @@ def near_duplicates(docs: DataFrame, per_100: int = PER_100) -> DataFrame:
     own = F.col("size") - beyond(F.col("size"), per_100) - F.count("*").over(Window.partitionBy("doc"))
     saved = Saved(met.select("shingle", F.struct(own.alias("own"), "doc", "size").alias("x")).withColumn("leader", F.min("x").over(together)))
     shared = saved.df
+    # leading shingles are not read again
+    found = save(leading.df.drop("prefix"))
+    leading.drop()
 
     led = (shared.where(F.col("x.doc") != F.col("leader.doc")).where(comparable(F.col("x.size"), F.col("leader.size"), per_100))
            .groupBy(F.col("x.doc").alias("b"), F.col("x.size").alias("size_b"), F.col("leader.doc").alias("a"), F.col("leader.size").alias("size_a"))
