@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,8 @@ class WordTokens:
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
+        # tasks keep all cores busy as it is
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(file)
         self._mark = self._encode(["0"])[0].ids
         self._clear()
@@ -31,8 +34,9 @@ class WordTokens:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _clear(self) -> None:
-        self._slots: dict[int, int] = {}
-        self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # arrays in the order of the hashes: a dict of Python numbers takes ten times the memory
+        self._hashes = np.zeros(0, np.uint64)
+        self._starts, self._lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self._pool = np.zeros(0, np.uint32)
 
     def _word_ids(self, words: list[str]) -> list[np.ndarray]:
@@ -52,21 +56,23 @@ class WordTokens:
         """Yield each text's token ids (uint32)."""
         for _, bounds, data in text_slices(column):
             words, at, starts = word_hashes(bounds, data, punctuation=True)
-            if len(self._slots) > STORED_WORDS:
+            if len(self._hashes) > STORED_WORDS:
                 self._clear()
             distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
-            slots = np.array([self._slots.get(h, -1) for h in distinct.tolist()], np.int64)
-            new = np.flatnonzero(slots < 0)
+            slots = np.searchsorted(self._hashes, distinct)
+            stored = slots < len(self._hashes)
+            stored[stored] = self._hashes[slots[stored]] == distinct[stored]
+            new = np.flatnonzero(~stored)
             if len(new):
                 ends = np.append(starts[1:], len(data))
                 texts = [data[starts[i]:ends[i]].tobytes().strip(b" \t\n\v\f\r").decode() for i in first[new].tolist()]
                 found = self._word_ids(texts)
                 lengths = np.array([len(x) for x in found], np.int64)
-                slots[new] = len(self._lengths) + np.arange(len(new))
-                self._slots.update(zip(distinct[new].tolist(), slots[new].tolist()))
-                self._starts = np.append(self._starts, len(self._pool) + np.cumsum(lengths) - lengths)
-                self._lengths = np.append(self._lengths, lengths)
+                self._hashes = np.insert(self._hashes, slots[new], distinct[new])
+                self._starts = np.insert(self._starts, slots[new], len(self._pool) + np.cumsum(lengths) - lengths)
+                self._lengths = np.insert(self._lengths, slots[new], lengths)
                 self._pool = np.concatenate([self._pool, *found])
+                slots = np.searchsorted(self._hashes, distinct)
             used = slots[which]
             lengths = self._lengths[used]
             ends = np.append(0, np.cumsum(lengths))
